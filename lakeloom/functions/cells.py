@@ -8,7 +8,7 @@ a cell that cannot be read becomes NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
@@ -30,37 +30,45 @@ _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
 
+# White space removed around cells: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c: Column) -> Column:
     """Remove white space (spaces, tabs, line breaks) around a cell."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
-def parse_long(c: Column) -> Column:
+def parse_long(c: Column, trimmed: bool = False) -> Column:
     """Read a cell as a 64-bit integer, truncating any fraction toward zero.
 
     The value is exact for every integer in range: without an exponent the
     integer part is cast directly; with one, the number goes through
     ``decimal(38,18)``, never through a double. Out-of-range values are NULL.
     """
-    t = trim_ws(c)
+    t = c if trimmed else trim_ws(c)
+    # Plain integers, by far the most common cells, need no pattern matching.
+    direct = t.try_cast("bigint")
     is_number = t.rlike(NUMBER_PATTERN)
     has_exponent = t.rlike("[eE]")
     int_part = F.regexp_extract(t, r"^([+-]?\d*)", 1)
     int_part = F.when(int_part.isin("", "+", "-"), F.lit("0")).otherwise(int_part)
     plain = int_part.try_cast("bigint")
     scientific = t.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(is_number, F.when(has_exponent, scientific).otherwise(plain)).cast("bigint")
+    slow = F.when(is_number, F.when(has_exponent, scientific).otherwise(plain))
+    return F.when(direct.isNotNull(), direct).otherwise(slow).cast("bigint")
 
 
-def parse_int(c: Column) -> Column:
+def parse_int(c: Column, trimmed: bool = False) -> Column:
     """Read a cell as a 32-bit integer, as ``parse_long`` but NULL outside 32 bits."""
-    v = parse_long(c)
+    v = parse_long(c, trimmed)
     return F.when(v.between(_INT_MIN, _INT_MAX), v.cast("int")).cast("int")
 
 
-def parse_double(c: Column) -> Column:
+def parse_double(c: Column, trimmed: bool = False) -> Column:
     """Read a cell as a double; NULL when not a number, NaN or infinite."""
-    t = trim_ws(c)
+    t = c if trimmed else trim_ws(c)
     v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.when(finite, v).cast("double")
@@ -89,81 +97,117 @@ _YEAR_FIRST = (
 )
 _MONTH_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{1,2})?$"
 _SERIAL = r"^\d+(\.\d+)?$"
+_CANONICAL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # Day serials beyond 9999-12-31 cannot name a calendar day.
 _MAX_SERIAL_DAYS = 2958466
 
 
-def parse_local_timestamp(c: Column) -> Column:
-    """Read a cell as a wall-clock date-time (TIMESTAMP_NTZ, meant as UTC).
+def _canonical_text_form(t: Column) -> Column:
+    """Rewrite an accepted text form as ``yyyy-MM-dd HH:mm:ss``; NULL for other shapes.
 
-    NULL when the cell is not one of the accepted forms, names an impossible
-    calendar date (2025-04-31) or time (24:00), or is a time without a date.
-    The digit groups are extracted once; the form decides which group is
-    which.
+    One chain of replacements: month-first dates become year-first, ``/``
+    and ``T`` become ``-`` and a space, single digits get a leading zero, and
+    a missing time or seconds become zeros. Calendar validity is checked
+    later by a strict parse.
     """
-    t = trim_ws(c)
-    groups = F.regexp_extract_all(t, F.lit(r"(\d+)"), 1)
+    s = F.regexp_replace(t, r"^(\d{1,2})/(\d{1,2})/(\d{4})", "$3-$1-$2")
+    s = F.translate(s, "/T", "- ")
+    s = F.regexp_replace(s, r"(?<![0-9])([0-9])(?![0-9])", "0$1")
+    s = F.regexp_replace(s, r"^(.{10})$", "$1 00:00")
+    s = F.regexp_replace(s, r"^(.{16})$", "$1:00")
+    return F.when(t.rlike(_YEAR_FIRST) | t.rlike(_MONTH_FIRST), s)
 
-    def g(i: int) -> Column:
-        return F.try_element_at(groups, F.lit(i)).try_cast("int")
 
-    form = (
-        F.when(t.rlike(_YEAR_FIRST), F.lit(1))
-        .when(t.rlike(_MONTH_FIRST), F.lit(2))
-        .when(t.rlike(_SERIAL), F.lit(3))
-    )
-    # Day serials: whole seconds since the spreadsheet epoch, rounded half up.
-    serial = F.when(form == 3, t.try_cast("decimal(38,18)"))
+def _canonical_serial(t: Column) -> Column:
+    """A day serial as ``yyyy-MM-dd HH:mm:ss``, seconds rounded half up; else NULL."""
+    serial = F.when(t.rlike(_SERIAL), t.try_cast("decimal(38,18)"))
     total = F.when(serial < _MAX_SERIAL_DAYS, F.round(serial * SECONDS_PER_DAY, 0).cast("bigint"))
-    serial_day = F.date_from_unix_date((F.floor(total / SECONDS_PER_DAY) - SERIAL_EPOCH_OFFSET_DAYS).cast("int"))
-    sod = F.pmod(total, F.lit(SECONDS_PER_DAY))
-    serial_local = F.try_make_timestamp_ntz(
-        F.year(serial_day),
-        F.month(serial_day),
-        F.dayofmonth(serial_day),
-        (sod / 3600).cast("int"),
-        ((sod % 3600) / 60).cast("int"),
-        (sod % 60).cast("int"),
-    )
+    days = F.floor(total / SECONDS_PER_DAY)
+    sod = total - days * SECONDS_PER_DAY
+    day = F.date_from_unix_date((days - SERIAL_EPOCH_OFFSET_DAYS).cast("int")).cast("string")
+    clock = F.format_string("%02d:%02d:%02d", (sod / 3600).cast("int"), ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
+    return F.concat(day, F.lit(" "), clock)
 
-    def zero_if_null(x: Column) -> Column:
-        return F.coalesce(x, F.lit(0))
 
-    year = F.when(form == 1, g(1)).when(form == 2, g(3))
-    month = F.when(form == 1, g(2)).when(form == 2, g(1))
-    day = F.when(form == 1, g(3)).when(form == 2, g(2))
-    hour, minute, second = zero_if_null(g(4)), zero_if_null(g(5)), zero_if_null(g(6))
-    in_range = (hour < 24) & (minute < 60) & (second < 60)
-    text_form = F.when(in_range, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
-    return F.when(form == 3, serial_local).otherwise(text_form)
+def canonical_datetime(c: Column, trimmed: bool = False) -> Column:
+    """Canonical ``yyyy-MM-dd HH:mm:ss`` text of a date-time cell, not yet calendar-checked.
 
+    NULL when the cell has none of the accepted shapes (a time without a
+    date, words, empty text).
+    """
+    t = c if trimmed else trim_ws(c)
+    # Cells already in canonical form, or plain ISO dates, skip the rewrite.
+    return (
+        F.when(t.rlike(_CANONICAL), t)
+        .when(t.rlike(_ISO_DATE), F.concat(t, F.lit(" 00:00:00")))
+        .otherwise(F.coalesce(_canonical_text_form(t), _canonical_serial(t)))
+    )
 
-def local_to_instant(local: Column) -> Column:
-    """The UTC instant of a wall-clock value, independent of the session zone."""
-    days = F.unix_date(local.cast("date")).cast("bigint")
-    sod = F.hour(local) * 3600 + F.minute(local) * 60 + F.second(local)
-    return F.timestamp_seconds(days * SECONDS_PER_DAY + sod)
 
+def instant_of(canonical: Column) -> Column:
+    """The UTC instant of canonical text; NULL for impossible dates and times.
 
-def timestamp_text(local: Column) -> Column:
-    return F.date_format(local, "yyyy-MM-dd HH:mm:ss")
+    The explicit UTC offset makes the result independent of the session zone.
+    """
+    return F.try_to_timestamp(F.concat(canonical, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
 
 
-def date_text(local: Column) -> Column:
-    return F.date_format(local, "yyyy-MM-dd")
+def day_of(canonical: Column) -> Column:
+    """The calendar day of canonical text; NULL for impossible dates."""
+    return F.substring(canonical, 1, 10).try_cast("date")
 
 
 def parse_timestamp(c: Column) -> Column:
-    """Read a cell as ``struct(ts, local, text)``: instant, wall clock, canonical text.
+    """Read a cell as ``struct(ts, text)``: UTC instant and canonical text, or NULLs.
 
-    Prefer ``parse_local_timestamp`` in a projection of its own followed by
-    ``local_to_instant`` and ``timestamp_text``: that parses each cell once.
+    Accepted, after trimming: the text forms listed above and day serials.
+    An impossible calendar date (2025-04-31) or time (24:00), a time without
+    a date, or anything else gives NULL.
     """
-    local = parse_local_timestamp(c)
-    return F.struct(local_to_instant(local).alias("ts"), local.alias("local"), timestamp_text(local).alias("text"))
+    canon = canonical_datetime(c)
+    ts = instant_of(canon)
+    return F.struct(ts.alias("ts"), F.when(ts.isNotNull(), canon).alias("text"))
 
 
 def parse_date(c: Column) -> Column:
-    """Read a cell with the timestamp forms and return ``struct(date, text)``."""
-    local = parse_local_timestamp(c)
-    return F.struct(local.cast("date").alias("date"), date_text(local).alias("text"))
+    """Read a cell with the timestamp forms as ``struct(date, text)``: its day, or NULLs."""
+    canon = canonical_datetime(c)
+    valid = instant_of(canon).isNotNull()
+    day = F.when(valid, day_of(canon))
+    return F.struct(day.alias("date"), day.cast("string").alias("text"))
+
+
+# Kinds of cell parsing for ``parse_cells``.
+LONG, INT, DOUBLE, STRICT_LONG, TEXT, DATETIME = "long", "int", "double", "strict_long", "text", "datetime"
+
+
+def parse_cells(df: DataFrame, plan: dict[str, tuple[str, str]]) -> DataFrame:
+    """Parse many cell columns at once: each input is trimmed once.
+
+    ``plan`` maps an output column to ``(kind, input column)``. A ``datetime``
+    output holds the canonical ``yyyy-MM-dd HH:mm:ss`` text, to be checked
+    with ``instant_of`` and ``day_of``.
+    """
+    trimmed_inputs = sorted({src for kind, src in plan.values() if kind not in (STRICT_LONG, TEXT)})
+
+    def tcol(src: str) -> Column:
+        return F.col(f"_t_{src}")
+
+    staged = df.withColumns({f"_t_{src}": trim_ws(F.col(src)) for src in trimmed_inputs})
+
+    def value(kind: str, src: str) -> Column:
+        if kind == LONG:
+            return parse_long(tcol(src), trimmed=True)
+        if kind == INT:
+            return parse_int(tcol(src), trimmed=True)
+        if kind == DOUBLE:
+            return parse_double(tcol(src), trimmed=True)
+        if kind == STRICT_LONG:
+            return parse_strict_long(F.col(src))
+        if kind == TEXT:
+            return empty_to_null(F.col(src))
+        return canonical_datetime(tcol(src), trimmed=True)
+
+    out = staged.withColumns({name: value(kind, src) for name, (kind, src) in plan.items()})
+    return out.drop(*[f"_t_{src}" for src in trimmed_inputs])

@@ -71,68 +71,68 @@ def _carry(df: DataFrame) -> list[Column]:
     return [F.col(c) for c in ARRIVAL_COLUMNS if c in df.columns]
 
 
-def _optional(df: DataFrame, name: str) -> Column:
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
-
-
 def type_products(df: DataFrame) -> DataFrame:
     """Product CSV fields: integers are sign and digits only; empty text is NULL."""
-    return df.select(
-        cells.parse_strict_long(F.col("product_id")).alias("product_id"),
-        cells.parse_strict_long(F.col("department_id")).alias("department_id"),
-        cells.empty_to_null(F.col("department")).alias("department"),
-        cells.empty_to_null(F.col("product_name")).alias("product_name"),
-        *_carry(df),
+    typed = cells.parse_cells(
+        df,
+        {
+            "_product_id": (cells.STRICT_LONG, "product_id"),
+            "_department_id": (cells.STRICT_LONG, "department_id"),
+            "_department": (cells.TEXT, "department"),
+            "_product_name": (cells.TEXT, "product_name"),
+        },
     )
+    return typed.select(*[F.col(f"_{c}").alias(c) for c in PRODUCTS.column_names], *_carry(df))
 
 
-def _timestamp_and_date(df: DataFrame) -> DataFrame:
-    """Parse each date-time cell once, then derive instant, date and canonical text."""
-    parsed = df.withColumns(
-        {
-            "_ts_local": cells.parse_local_timestamp(F.col("order_timestamp")),
-            "_date_local": cells.parse_local_timestamp(F.col("date")),
-        }
+def _workbook(df: DataFrame, spec: "DatasetSpec", kinds: dict[str, str]) -> DataFrame:
+    """Type workbook cells by kind, then derive order_ts and order_date.
+
+    ``order_timestamp`` and ``date`` become their canonical text; missing
+    optional columns are NULL.
+    """
+    source = df.withColumns({c: F.lit(None).cast("string") for c in kinds if c not in df.columns})
+    plan = {f"_{c}": (kind, c) for c, kind in kinds.items()}
+    plan["_ts_text"] = (cells.DATETIME, "order_timestamp")
+    plan["_date_text"] = (cells.DATETIME, "date")
+    typed = cells.parse_cells(source, plan)
+    typed = typed.withColumns(
+        {"_ts": cells.instant_of(F.col("_ts_text")), "_day": cells.day_of(F.col("_date_text"))}
     )
-    return parsed.withColumns(
-        {
-            "order_timestamp": cells.timestamp_text(F.col("_ts_local")),
-            "date": cells.date_text(F.col("_date_local")),
-            "order_ts": cells.local_to_instant(F.col("_ts_local")),
-            "order_date": F.col("_date_local").cast("date"),
-        }
-    ).drop("_ts_local", "_date_local")
+    order_date = F.when(cells.instant_of(F.col("_date_text")).isNotNull(), F.col("_day"))
+    derived = {
+        "order_timestamp": F.when(F.col("_ts").isNotNull(), F.col("_ts_text")),
+        "date": order_date.cast("string"),
+        "order_ts": F.col("_ts"),
+        "order_date": order_date,
+    }
+    cols = [derived[c].alias(c) if c in derived else F.col(f"_{c}").alias(c) for c in spec.column_names]
+    return typed.select(*cols, *_carry(df))
 
 
 def type_orders(df: DataFrame) -> DataFrame:
     """Order workbook cells to the declared order schema, plus order_ts and order_date."""
-    typed = df.select(
-        cells.parse_long(_optional(df, "order_num")).alias("order_num"),
-        cells.parse_long(F.col("order_id")).alias("order_id"),
-        cells.parse_long(F.col("user_id")).alias("user_id"),
-        F.col("order_timestamp"),
-        cells.parse_double(F.col("total_amount")).alias("total_amount"),
-        F.col("date"),
-        *_carry(df),
-    )
-    return _timestamp_and_date(typed).select(*ORDERS.column_names, *_carry(df))
+    kinds = {
+        "order_num": cells.LONG,
+        "order_id": cells.LONG,
+        "user_id": cells.LONG,
+        "total_amount": cells.DOUBLE,
+    }
+    return _workbook(df, ORDERS, kinds)
 
 
 def type_order_items(df: DataFrame) -> DataFrame:
     """Order-item workbook cells to the declared item schema, plus order_ts and order_date."""
-    typed = df.select(
-        cells.parse_long(F.col("id")).alias("id"),
-        cells.parse_long(F.col("order_id")).alias("order_id"),
-        cells.parse_long(F.col("user_id")).alias("user_id"),
-        cells.parse_double(_optional(df, "days_since_prior_order")).alias("days_since_prior_order"),
-        cells.parse_long(F.col("product_id")).alias("product_id"),
-        cells.parse_int(_optional(df, "add_to_cart_order")).alias("add_to_cart_order"),
-        cells.parse_int(_optional(df, "reordered")).alias("reordered"),
-        F.col("order_timestamp"),
-        F.col("date"),
-        *_carry(df),
-    )
-    return _timestamp_and_date(typed).select(*ORDER_ITEMS.column_names, *_carry(df))
+    kinds = {
+        "id": cells.LONG,
+        "order_id": cells.LONG,
+        "user_id": cells.LONG,
+        "days_since_prior_order": cells.DOUBLE,
+        "product_id": cells.LONG,
+        "add_to_cart_order": cells.INT,
+        "reordered": cells.INT,
+    }
+    return _workbook(df, ORDER_ITEMS, kinds)
 
 
 def _null(name: str) -> Callable[[], Column]:

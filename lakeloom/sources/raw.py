@@ -11,9 +11,22 @@ RAW_TABLES = {
 }
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an input with fewer splits than the cluster has cores one split per core.
+
+    Typing is CPU-bound, so a table stored as a single split would otherwise
+    be typed by one task. Inputs that already have enough splits, as large
+    tables do, are left alone and cost no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """Raw rows of one dataset from ``<folder>/raw_<dataset>.parquet``."""
-    return spark.read.parquet(f"{folder}/{RAW_TABLES[dataset]}.parquet")
+    return spread(spark.read.parquet(f"{folder}/{RAW_TABLES[dataset]}.parquet"))
 
 
 def read_all_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
