@@ -72,11 +72,15 @@ def prepare_batch(
     raw: DataFrame,
     spec: DatasetSpec,
     parent_keys: dict[str, DataFrame] | None = None,
+    orphans_per_arrival: bool = False,
 ) -> PreparedBatch:
     """Declare the load of one batch of raw cells.
 
     ``parent_keys`` maps a parent dataset name to the key set of its curated
-    table, as it stands after the parents were loaded. Raises
+    table, as it stands after the parents were loaded. Identical orphaned rows
+    are quarantined once per batch, or once per file arrival when
+    ``orphans_per_arrival`` is set (a batch of several arrivals then rejects
+    exactly what the arrivals would one by one). Raises
     ``MissingColumnsError`` before any job when a required column is absent.
     """
     typed = type_cells(raw, spec)
@@ -89,9 +93,10 @@ def prepare_batch(
         checks = [(fk, keys[parent], rule) for fk, parent, rule in spec.parents]
         flagged = integrity.flag_missing_parents(valid, checks)
         miss = F.col(integrity.MISSING_RULE)
+        per = list(ARRIVAL_COLUMNS) if orphans_per_arrival else []
         orphans = (
             flagged.filter(miss.isNotNull())
-            .select(*cols, miss.alias("_rule"))
+            .select(*cols, *per, miss.alias("_rule"))
             .distinct()
             .select(*cols, F.array(F.col("_rule")).alias(FAILED_RULES))
         )
@@ -139,6 +144,7 @@ def load_dataset(
     lake: LakeLayout,
     run: RunInfo,
     audit: bool = True,
+    orphans_per_arrival: bool = False,
 ) -> LoadReport:
     """Load one batch of raw cells of a dataset into its curated table.
 
@@ -147,7 +153,7 @@ def load_dataset(
     not undo it.
     """
     parents = parent_key_sets(spark, lake, spec) if spec.parents else None
-    prepared = prepare_batch(raw, spec, parents)
+    prepared = prepare_batch(raw, spec, parents, orphans_per_arrival)
     tagged = prepared.tagged.persist(StorageLevel.MEMORY_AND_DISK)
     prepared = PreparedBatch(
         spec=spec,
