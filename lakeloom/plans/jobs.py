@@ -176,17 +176,17 @@ def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows per dataset and rule, and their share of raw rows."""
     raws = read_all_raw(spark, folder)
-    return reports.reject_summary(reports.prepare_all(raws), raws)
+    return reports.reject_summary(reports.prepare_all(raws, materialize=True), raws)
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Keys that arrive with different valid rows in the same file."""
-    return reports.conflicting_duplicates(reports.prepare_all(read_all_raw(spark, folder)))
+    return reports.conflicting_duplicates(reports.prepare_all(read_all_raw(spark, folder), materialize=True))
 
 
 def load_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, rejected and keys kept per dataset and file arrival."""
-    return reports.load_metrics(reports.prepare_all(read_all_raw(spark, folder)))
+    return reports.load_metrics(reports.prepare_all(read_all_raw(spark, folder), materialize=True))
 
 
 def arrival_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,9 +73,14 @@ def prepare_batch(
     spec: DatasetSpec,
     parent_keys: dict[str, DataFrame] | None = None,
     orphans_per_arrival: bool = False,
+    materialize: bool = False,
 ) -> PreparedBatch:
     """Declare the load of one batch of raw cells.
 
+    With ``materialize`` the typed and tagged rows are checkpointed once to
+    the shared checkpoint directory, so reports that use them in several
+    branches type every cell once and a lost executor does not retype them.
+
     ``parent_keys`` maps a parent dataset name to the key set of its curated
     table, as it stands after the parents were loaded. Identical orphaned rows
     are quarantined once per batch, or once per file arrival when
@@ -85,6 +90,8 @@ def prepare_batch(
     """
     typed = type_cells(raw, spec)
     tagged = tag_rules(typed, spec)
+    if materialize:
+        tagged = tagged.checkpoint(eager=True)
     valid = tagged.filter(F.col(IS_VALID)).drop(FAILED_RULES, IS_VALID)
     cols = spec.column_names
 

@@ -26,21 +26,25 @@ from lakeloom.operators.validation import FAILED_RULES, IS_VALID
 from lakeloom.plans.loading import PreparedBatch, prepare_batch
 
 
-def prepare_all(raws: dict[str, DataFrame], parent_keys: dict[str, DataFrame] | None = None) -> dict[str, PreparedBatch]:
+def prepare_all(
+    raws: dict[str, DataFrame],
+    parent_keys: dict[str, DataFrame] | None = None,
+    materialize: bool = False,
+) -> dict[str, PreparedBatch]:
     """Declare the loads of all three datasets, parents first.
 
     Items are checked against the parents' survivors of this batch, merged
     with any ``parent_keys`` already loaded before it.
     """
-    products = prepare_batch(raws["products"], PRODUCTS)
-    orders = prepare_batch(raws["orders"], ORDERS)
+    products = prepare_batch(raws["products"], PRODUCTS, materialize=materialize)
+    orders = prepare_batch(raws["orders"], ORDERS, materialize=materialize)
     keys = {
         "products": integrity.distinct_keys(products.survivors, "product_id"),
         "orders": integrity.distinct_keys(orders.survivors, "order_id"),
     }
     if parent_keys:
         keys = {k: v.unionByName(parent_keys[k]).distinct() for k, v in keys.items()}
-    items = prepare_batch(raws["order_items"], ORDER_ITEMS, keys)
+    items = prepare_batch(raws["order_items"], ORDER_ITEMS, keys, materialize=materialize)
     return {"products": products, "orders": orders, "order_items": items}
 
 
