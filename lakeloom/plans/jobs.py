@@ -378,11 +378,14 @@ def partition_layout(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def tables_non_empty(spark: SparkSession, folder: str, enforce: bool = True) -> DataFrame:
-    """Row count of each curated table after a load; fails when one is empty."""
+def tables_non_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each curated table after a load; fails when one is empty.
+
+    Setting ``lakeloom.rowCheck.enabled`` to false reports without failing.
+    """
     lake, _ = _load(spark, folder, "tables_non_empty", LOAD_ORDER)
     counts = health.row_counts({n: curated_table(spark, lake, n) for n in LOAD_ORDER})
-    health.enforce_non_empty(counts, enforce)
+    health.enforce_non_empty(counts, health.row_check_enabled(spark))
     return counts
 
 

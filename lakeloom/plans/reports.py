@@ -253,3 +253,19 @@ def changed_rows(before: DataFrame, source: DataFrame, key: str, compare: list[s
         eq = F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}"))
         same = eq if same is None else same & eq
     return b.join(s, key).filter(~same)
+
+
+# Reference SQL (DuckDB) over the raw tables, registered as views under their names.
+ARRIVAL_BATCHES_SQL = """
+WITH arrivals AS (
+    SELECT 'products' AS dataset, 0 AS dataset_order, source_file, file_modified_at, count(*) AS rows
+    FROM raw_products GROUP BY source_file, file_modified_at
+    UNION ALL
+    SELECT 'orders', 1, source_file, file_modified_at, count(*) FROM raw_orders GROUP BY source_file, file_modified_at
+    UNION ALL
+    SELECT 'order_items', 2, source_file, file_modified_at, count(*) FROM raw_order_items
+    GROUP BY source_file, file_modified_at)
+SELECT dataset, source_file, file_modified_at, rows,
+       row_number() OVER (ORDER BY file_modified_at, dataset_order, source_file) AS arrival_rank
+FROM arrivals
+"""
