@@ -229,3 +229,24 @@ def type_cells(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     df = trim_headers(df)
     require_columns(df, spec.name, spec.required)
     return spec.typer(df)
+
+
+# Reference SQL (DuckDB) for typing and validating product rows, over the raw
+# products table registered as a view under its name.
+READ_PRODUCTS_CSV_SQL = """
+SELECT CASE WHEN regexp_full_match(product_id, '[+-]?[0-9]+') THEN try_cast(product_id AS BIGINT) END AS product_id,
+       CASE WHEN regexp_full_match(department_id, '[+-]?[0-9]+') THEN try_cast(department_id AS BIGINT) END
+           AS department_id,
+       nullif(department, '') AS department,
+       nullif(product_name, '') AS product_name,
+       source_file,
+       file_modified_at
+FROM raw_products
+"""
+
+VALIDATE_PRODUCTS_SQL = f"""
+SELECT product_id, department_id, department, product_name, source_file,
+       CASE WHEN product_id IS NULL THEN ['product_id_null'] ELSE []::VARCHAR[] END AS failed_rules,
+       product_id IS NOT NULL AS is_valid
+FROM ({READ_PRODUCTS_CSV_SQL})
+"""
