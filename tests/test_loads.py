@@ -47,6 +47,7 @@ def test_survivors_match_replay(spark, data_dir):
 
 
 def test_orphans_attributed_to_first_missing_parent(spark):
+    # Made-up products, orders and order lines.
     products = spark.createDataFrame([("1", "1", "Home", "a"), ("2", "1", "Home", "b")],
                                      "product_id string, department_id string, department string, product_name string")
     orders = spark.createDataFrame([("10", "7", "2025-04-01 10:00:00", "5", "2025-04-01")],

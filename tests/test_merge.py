@@ -19,6 +19,7 @@ def _raw(spark, rows, when):
 
 def test_later_batch_moves_and_empties_partitions(spark, scratch):
     lake = LakeLayout(os.path.join(scratch, "lake"), database="merge_test")
+    # Made-up order rows for two batches.
     first = _raw(
         spark,
         [("1", "7", "2025-04-07 10:00:00", "10", "2025-04-07", "a"),

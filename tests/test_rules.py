@@ -34,6 +34,7 @@ def test_required_columns(spark):
 
 
 def _orders(spark, rows):
+    # Rows passed in are made up for the tests below.
     df = spark.createDataFrame(rows, "order_id string, user_id string, order_timestamp string, total_amount string, date string")
     return tag_rules(type_cells(df, ORDERS), ORDERS)
 
