@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import chunked_encoding, repeated_text, simhash, token_store
+from lakeloom.llm import (
+    chunked_encoding,
+    folds,
+    language,
+    passage_quality,
+    phrase_index,
+    repeated_text,
+    simhash,
+    token_store,
+)
 from lakeloom.workspace import new_lake_root
 
 
@@ -52,3 +61,35 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
     cut = repeated_text.remove_repeats(_table(spark, folder, "documents"), 400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of benchmark items, and of which."""
+    found = phrase_index.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("words").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of the learning rows."""
+    docs = _table(spark, folder, "documents")
+    model = passage_quality.learn_quality(docs, _table(spark, folder, "labels").where(~folds.held_out()))
+    return passage_quality.score_quality(docs, model).select(
+        "doc_id",
+        folds.held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= passage_quality.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the languages of the learning rows."""
+    docs = _table(spark, folder, "documents")
+    found = language.identify_languages(docs, language.reference_texts(docs.where(~folds.held_out())))
+    return found.select("doc_id", folds.held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score")
