@@ -104,24 +104,27 @@ class ChunkEncoder:
             self.held = 0
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Token ids of every whole text, and the text that the ids decode to.
+def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
+    """Token ids of every whole text.
 
-    Returns ``key``, ``n_tokens`` (long), ``ids`` (binary: little-endian unsigned
-    32-bit integers) and ``decoded`` (string), one row per input row. A NULL or
-    empty text has no ids and decodes to an empty text. Repeated rows are encoded
-    alike; other columns are ignored.
+    Returns ``doc_id``, ``n_tokens`` (long) and ``ids`` (binary: little-endian unsigned
+    32-bit integers), and with ``decode`` also ``decoded``, the text that the ids stand
+    for; one row per input row. A NULL or empty text has no ids and decodes to an
+    empty text. Repeated rows are encoded alike; other columns are ignored.
     """
     definition = read_text_file(tokenizer_path)
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text"))
-    out = pa.schema([("key", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
+    names = ["doc_id", "n_tokens", "ids", *["decoded"] * decode]
+    types = [pa.int64(), pa.int64(), pa.binary(), *[pa.string()] * decode]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokenizer_file(definition)
         encoder = ChunkEncoder(tokenizer)
-        for keys, texts in text_slices(batches, "key", "text"):
+        for keys, texts in text_slices(batches, "doc_id", "text"):
             ids = list(encoder.encode_texts(texts))
-            columns = [keys, [len(x) for x in ids], [x.astype("<u4").tobytes() for x in ids], map(tokenizer.decode, ids)]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, out.types)], schema=out)
+            columns = [keys, [len(x) for x in ids], [x.astype("<u4").tobytes() for x in ids]]
+            if decode:
+                columns.append([tokenizer.decode(x) for x in ids])
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    return rows.mapInArrow(encode, "key long, n_tokens long, ids binary, decoded string").withColumnRenamed("key", key)
+    schema = "doc_id long, n_tokens long, ids binary" + ", decoded string" * decode
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)

@@ -15,6 +15,9 @@ from lakeloom.llm import (
     chunked_encoding,
     folds,
     language,
+    license_notices,
+    nearest_vectors,
+    page_text,
     passage_quality,
     phrase_index,
     repeated_text,
@@ -34,7 +37,7 @@ def _tokenizer(name: str) -> str:
 
 def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's ids under the word tokenizer, and of their decoded text."""
-    encoded = chunked_encoding.encode_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    encoded = chunked_encoding.encode_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), decode=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
@@ -59,7 +62,8 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere."""
-    cut = repeated_text.remove_repeats(_table(spark, folder, "documents"), 400)
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeated_text.remove_repeats(docs, 400)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
@@ -80,7 +84,8 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learned from the labels of the learning rows."""
     docs = _table(spark, folder, "documents")
     model = passage_quality.learn_quality(docs, _table(spark, folder, "labels").where(~folds.held_out()))
-    return passage_quality.score_quality(docs, model).select(
+    scored = docs.select("doc_id", passage_quality.quality_score(model)("text").alias("score"))
+    return scored.select(
         "doc_id",
         folds.held_out().alias("held_out"),
         "score",
@@ -93,3 +98,19 @@ def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = language.identify_languages(docs, language.reference_texts(docs.where(~folds.held_out())))
     return found.select("doc_id", folds.held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings of highest inner product for every twentieth embedding."""
+    vectors = nearest_vectors.whole_vectors(_table(spark, folder, "embeddings"))
+    return nearest_vectors.top_scores(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def find_license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_notices.find_notices(_table(spark, folder, "documents"))
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page, and its length."""
+    return page_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))

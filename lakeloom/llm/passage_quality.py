@@ -9,12 +9,13 @@ all passages of a slice of texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.byte_hashes import LIMIT, SpanHashes
@@ -175,16 +176,19 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
     return fit(np.concatenate(bags), np.array([len(bag) for bag in bags]), np.array([row[0] for row in rows], float))
 
 
-def score_quality(docs: DataFrame, model: AttentionModel | None) -> DataFrame:
-    """``doc_id`` and quality ``score`` (0 to 1) of every whole text, one row per input row.
+def quality_score(model: AttentionModel | None) -> Callable[[str], Column]:
+    """A column function from a text column to its quality score (0 to 1).
 
     NULL counts as an empty text, which is one passage without characters. Without a
     model every score is 0.5.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, texts in text_slices(batches, "doc_id", "text"):
-            scores = model.scores(*passage_features(texts)) if model else np.full(len(texts), 0.5)
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(scores)], names=["doc_id", "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        if model is None:
+            return pd.Series(np.full(len(texts), 0.5))
+        batch = pa.record_batch([pa.nulls(len(texts), pa.int8()), pa.array(texts, pa.large_string())], names=["key", "text"])
+        parts = [model.scores(*passage_features(own)) for _, own in text_slices(iter([batch]), "key", "text")]
+        return pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return score

@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeloom.llm.byte_hashes import SpanHashes
 from lakeloom.llm.tables import SLICE_BYTES, text_slices, written
@@ -114,12 +115,14 @@ def _with_row(docs: DataFrame) -> DataFrame:
     return docs.withColumn("row", F.xxhash64("doc_id", "text"))
 
 
-def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
+def repeated_strings(docs: DataFrame, length: int = 400, keep_one: bool = False) -> DataFrame:
     """Where strings of ``length`` bytes start that also start anywhere else.
 
     Returns ``row`` (the number that ``doc_id`` and ``text`` of a document hash to)
     and ``runs``: an array of ``first`` byte and number of ``strings``, in no order;
-    documents without repeats are left out.
+    documents without repeats are left out. With ``keep_one``, one occurrence of each
+    string is not listed: the first in the document with the lowest ``row``, so that
+    a passage stays whole in one place.
     """
     if length < 2 * TRIGGER_BYTES:
         raise ValueError(f"repeats have at least {2 * TRIGGER_BYTES} bytes")
@@ -132,23 +135,34 @@ def repeated_strings(docs: DataFrame, length: int = 400) -> DataFrame:
         .agg(F.count("*").alias("times"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
         .where("times > 1")
     )
-    shared = parse.join(triggers, "trigger").withColumn("place", F.xxhash64("row", "first"))
-    dictionary = shared.groupBy("phrase").agg(F.count("*").alias("copies"), F.min("place").alias("shown"))
+    place = F.struct("row", "first")
+    shared = parse.join(triggers, "trigger")
+    dictionary = shared.groupBy("phrase").agg(F.count("*").alias("copies"), F.min(place).alias("shown"))
     known = written(
         shared.join(dictionary, "phrase").select(
-            "row", "first", "strings", (F.col("copies") == 1).alias("alone"),
-            (F.col("mixed") & (F.col("place") == F.col("shown"))).alias("rim"),
+            "row",
+            "first",
+            "strings",
+            (F.col("copies") == 1).alias("alone"),
+            (place == F.col("shown")).alias("shown"),
+            "mixed",
         ),
         "repeated-phrases",
     )
-    rims = known.where("rim").groupBy("row").agg(F.collect_list(F.struct("first", "strings", "alone")).alias("rims"))
+    rims = known.where("mixed and shown").groupBy("row").agg(F.collect_list(F.struct("first", "strings", "alone")).alias("rims"))
     strings = written(
         texts.join(rims, "row").mapInArrow(_strings(length), "string long, row long, first long, alone boolean"), "strings"
     )
-    repeated = strings.groupBy("string").count().where("count > 1")
-    single = strings.where("alone").join(repeated, "string", "left_semi").select("row", "first", F.lit(1).cast("long").alias("strings"))
-    whole = known.where("not alone").select("row", "first", "strings")
-    return whole.union(single).groupBy("row").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
+    if keep_one:
+        whole = known.where("not alone and not shown")
+        lowest = strings.groupBy("string").agg(F.count("*").alias("times"), F.min(place).alias("kept")).where("times > 1")
+        single = strings.join(lowest, "string").where(place != F.col("kept"))
+    else:
+        whole = known.where("not alone")
+        repeated = strings.groupBy("string").count().where("count > 1")
+        single = strings.where("alone").join(repeated, "string", "left_semi")
+    runs = whole.select("row", "first", "strings").union(single.select("row", "first", F.lit(1).cast("long")))
+    return runs.groupBy("row").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
 
 
 def covered(size: int, firsts: np.ndarray, counts: np.ndarray, length: int) -> np.ndarray:
@@ -159,38 +173,52 @@ def covered(size: int, firsts: np.ndarray, counts: np.ndarray, length: int) -> n
     return np.cumsum(change)[:-1] > 0
 
 
-def _cut(length: int):
+def _cut(length: int, whole_characters: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            runs = batch.column("runs")
-            for key, text, own in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary()), runs):
-                data = text.as_py() or b""
-                if not own.is_valid:
-                    rows.append((key, len(data), 0, 0, data))
+            for text, own in zip(batch.column("text").cast(pa.large_binary()), batch.column("_runs")):
+                data = text.as_py()
+                if data is None or not own.is_valid:
+                    rows.append((len(data or b""), 0, 0, data or b""))
                     continue
-                fields = own.values
-                gone = covered(len(data), fields.field("first").to_numpy(), fields.field("strings").to_numpy(), length)
+                values = np.frombuffer(data, np.uint8)
+                runs = own.values
+                gone = covered(len(data), runs.field("first").to_numpy(), runs.field("strings").to_numpy(), length)
+                if whole_characters:
+                    leads = np.flatnonzero(values & 0xC0 != 0x80)
+                    gone = np.repeat(np.maximum.reduceat(gone, leads), np.diff(np.append(leads, len(data))))
                 spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                rows.append((key, len(data), int(gone.sum()), spans, kept))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types], names=names)
+                rows.append((len(data), int(gone.sum()), spans, values[~gone].tobytes()))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            added = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)]
+            names = [name for name in batch.schema.names if name != "_runs"]
+            yield pa.record_batch([*(batch.column(n) for n in names), *added], names=[*names, *ADDED])
 
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+ADDED = ["n_bytes", "n_removed", "n_spans", "kept"]
+
+
+def remove_repeats(
+    docs: DataFrame, length: int = 400, keep_one: bool = False, whole_characters: bool = False
+) -> DataFrame:
     """Every document without the bytes that strings repeated in the corpus cover.
 
     A byte goes if any string of ``length`` bytes over it also starts anywhere else
-    in ``docs``, in the same document or another; all occurrences go. Matches do
-    not cross documents. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (runs of removed bytes) and ``kept`` (binary), one row per input row. NULL and
-    short texts lose nothing; fully equal rows lose everything that is long enough.
+    in ``docs``, in the same document or another. All occurrences go, or with
+    ``keep_one`` all but one. Matches do not cross documents. With
+    ``whole_characters``, a character that loses a byte goes too, so what is left is
+    text. Returns the columns of ``docs`` and ``n_bytes``, ``n_removed``, ``n_spans`` (runs
+    of removed bytes) and ``kept`` (binary), which replace columns of these names; one
+    row per input row. NULL and short texts lose nothing and keep no or all bytes;
+    fully equal rows of ``doc_id`` and ``text`` lose the same.
     """
-    runs = repeated_strings(docs, length)
-    texts = _with_row(docs.select("doc_id", "text"))
-    rows = texts.join(runs, "row", "left").select("doc_id", "text", "runs")
-    return rows.mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    runs = repeated_strings(docs, length, keep_one).select(F.col("row").alias("_row"), F.col("runs").alias("_runs"))
+    texts = docs.drop(*ADDED).withColumn("_row", F.xxhash64("doc_id", "text"))
+    rows = texts.join(runs, "_row", "left").drop("_row")
+    schema = StructType([f for f in rows.schema.fields if f.name != "_runs"])
+    for name in ADDED:
+        schema = schema.add(name, "binary" if name == "kept" else "long")
+    return rows.mapInArrow(_cut(length, whole_characters), schema)
