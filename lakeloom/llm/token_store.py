@@ -247,7 +247,8 @@ def read_documents(store: TokenStore, keys: DataFrame) -> DataFrame:
         starts.append((shard, before))
         before += total
     offsets = keys.sparkSession.createDataFrame(starts, "shard int, before long")
-    found = find_documents(store, keys).repartition("shard").sortWithinPartitions("shard", "first")
+    # Rows are small but lead to whole shards, so they are not packed into fewer tasks.
+    found = find_documents(store, keys).repartition(max(1, len(totals)), "shard").sortWithinPartitions("shard", "first")
     rows = found.mapInArrow(_payload_reader(store.folder), f"{ENTRY}, ids binary")
     return rows.join(F.broadcast(offsets), "shard").select(
         "doc_id", "copy", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids"
