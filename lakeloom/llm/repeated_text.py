@@ -34,7 +34,10 @@ from pyspark.sql.types import StructType
 from lakeloom.llm.byte_hashes import SpanHashes
 from lakeloom.llm.tables import SLICE_BYTES, text_slices, written
 
-TRIGGER_BYTES = 48
+#: A trigger spans this share of a string. Longer ones meet fewer chance repeats,
+#: such as common lines, but lie closer together.
+TRIGGER_SHARE = 0.4
+SHORTEST = 50
 _PLACE = np.uint64((1 << 23) - 1)
 
 
@@ -48,6 +51,10 @@ def lowest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[: len(low) - rest], low[rest:]) if rest else low
 
 
+def trigger_bytes(length: int) -> int:
+    return int(length * TRIGGER_SHARE)
+
+
 def phrases(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """``(text, first, strings, trigger, phrase)`` arrays: the phrases of the texts.
 
@@ -63,9 +70,9 @@ def phrases(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]
         if len(data) < length:
             return
         hashes = SpanHashes(data)
-        triggers = hashes.windows(TRIGGER_BYTES)
+        triggers = hashes.windows(trigger_bytes(length))
         placed = (triggers & ~_PLACE) | np.arange(len(triggers), dtype=np.uint64)
-        owner = (lowest_in_window(placed, length - TRIGGER_BYTES + 1) & _PLACE).astype(np.int64)
+        owner = (lowest_in_window(placed, length - trigger_bytes(length) + 1) & _PLACE).astype(np.int64)
         inside = np.zeros(len(owner) + 1, np.int64)
         long = ends - starts >= length
         np.add.at(inside, np.clip(starts[long] - offset, 0, len(owner)), 1)
@@ -124,16 +131,19 @@ def repeated_strings(docs: DataFrame, length: int = 400, keep_one: bool = False)
     string is not listed: the first in the document with the lowest ``row``, so that
     a passage stays whole in one place.
     """
-    if length < 2 * TRIGGER_BYTES:
-        raise ValueError(f"repeats have at least {2 * TRIGGER_BYTES} bytes")
+    if length < SHORTEST:
+        raise ValueError(f"repeats have at least {SHORTEST} bytes")
     texts = _with_row(docs.select("doc_id", "text")).where(F.octet_length("text") >= length).select("row", "text")
     parse = written(
         texts.mapInArrow(_parse(length), "row long, first long, strings long, trigger long, phrase long"), "parse"
     )
-    triggers = (
+    # Written tables stand on both sides of the joins: Spark can then split a hot key.
+    triggers = written(
         parse.groupBy("trigger")
         .agg(F.count("*").alias("times"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
         .where("times > 1")
+        .select("trigger", "mixed"),
+        "triggers",
     )
     place = F.struct("row", "first")
     shared = parse.join(triggers, "trigger")
