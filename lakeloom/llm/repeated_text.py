@@ -36,7 +36,7 @@ from lakeloom.llm.tables import SLICE_BYTES, text_slices, written
 
 #: A trigger spans this share of a string. Longer ones meet fewer chance repeats,
 #: such as common lines, but lie closer together.
-TRIGGER_SHARE = 0.4
+TRIGGER_SHARE = 0.5
 SHORTEST = 50
 _PLACE = np.uint64((1 << 23) - 1)
 
