@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Anything else (currency signs, words, NaN,
 # infinity, thousands separators) is not a number.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # An optional sign and digits only, as a strict CSV reader accepts them.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 # Day serials count days from this date (the spreadsheet epoch); 25569 days
 # separate it from 1970-01-01.
@@ -40,22 +40,35 @@ def trim_ws(c: Column) -> Column:
     return F.trim(c, F.lit(WHITE_SPACE))
 
 
+def _shifted_digits(t: Column) -> Column:
+    """Whole part of a number in scientific notation, as signed digits."""
+    parts = r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)\z"
+    sign, whole, fraction = (F.regexp_extract(t, parts, i) for i in (1, 2, 3))
+    shift = F.regexp_extract(t, parts, 4).try_cast("int")
+    # Beyond 1000 places only zero is in range, and it stays zero.
+    right = F.rpad(fraction, F.least(shift, F.lit(1000)), F.lit("0"))
+    left = F.substring(whole, F.lit(1), F.greatest(F.length(whole) + shift, F.lit(0)))
+    return F.concat(sign, F.lit("0"), F.when(shift >= 0, F.concat(whole, right)).otherwise(left))
+
+
 def parse_long(c: Column, trimmed: bool = False) -> Column:
     """Read a cell as a 64-bit integer, truncating any fraction toward zero.
 
-    The value is exact for every integer in range: without an exponent the
-    integer part is cast directly; with one, the number goes through
-    ``decimal(38,18)``, never through a double. Out-of-range values are NULL.
+    The value is exact for every integer in range: an exponent moves the point
+    within the digits, and no value goes through a double. Out-of-range values
+    are NULL.
     """
     t = c if trimmed else trim_ws(c)
     # Plain integers, by far the most common cells, need no pattern matching.
-    direct = t.try_cast("bigint")
+    # Casts skip control characters, so only a value that reads back alike counts.
+    cast = t.try_cast("bigint")
+    direct = F.when(cast.cast("string") == t, cast)
     is_number = t.rlike(NUMBER_PATTERN)
     has_exponent = t.rlike("[eE]")
     int_part = F.regexp_extract(t, r"^([+-]?\d*)", 1)
     int_part = F.when(int_part.isin("", "+", "-"), F.lit("0")).otherwise(int_part)
     plain = int_part.try_cast("bigint")
-    scientific = t.try_cast("decimal(38,18)").try_cast("bigint")
+    scientific = _shifted_digits(t).try_cast("bigint")
     slow = F.when(is_number, F.when(has_exponent, scientific).otherwise(plain))
     return F.when(direct.isNotNull(), direct).otherwise(slow).cast("bigint")
 

@@ -31,18 +31,3 @@ def latest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
         .agg(F.max(packed).alias("_row"))
     )
     return best.select(*[F.col("_row")[c].alias(c) for c in columns])
-
-
-def latest_per_key_with_arrival(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """As ``latest_per_key`` but keeping the winning ``source_file`` and ``file_modified_at``."""
-    packed = F.struct(
-        F.col(FILE_MODIFIED_AT).alias(FILE_MODIFIED_AT),
-        F.col(SOURCE_FILE).alias(SOURCE_FILE),
-        *[F.col(c) for c in columns if c != key],
-    )
-    best = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_row"))
-    return best.select(
-        *[F.col(key) if c == key else F.col("_row")[c].alias(c) for c in columns],
-        F.col("_row")[SOURCE_FILE].alias(SOURCE_FILE),
-        F.col("_row")[FILE_MODIFIED_AT].alias(FILE_MODIFIED_AT),
-    )

@@ -19,8 +19,10 @@ partitions of the table, never by its rows.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -58,8 +60,47 @@ class MergeReport:
     table_rows_after: int
 
 
-def table_exists(spark: SparkSession, qualified: str) -> bool:
-    return spark.catalog.tableExists(qualified.replace("`", ""))
+def table_exists(spark: SparkSession, qualified: str, path: str) -> bool:
+    """Whether the table is registered at ``path``; one at another place is not ours."""
+    if not spark.catalog.tableExists(qualified.replace("`", "")):
+        return False
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").select("data_type").collect()
+    return any(_plain_path(row[0]) == _plain_path(path) for row in rows)
+
+
+def _plain_path(location: str) -> str:
+    """A location without the ways in which one local path can be written."""
+    return re.sub(r"^file:/*", "/", location).rstrip("/")
+
+
+def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    return pafs.FileSystem.from_uri(_plain_path(path) if path.startswith("file:") else path)
+
+
+def _exists(path: str) -> bool:
+    store, name = _file_system(path)
+    return store.get_file_info(name).type != pafs.FileType.NotFound
+
+
+def open_staging(staging: str) -> tuple[str, bool]:
+    """Folder for a merge's new partitions, and whether an earlier attempt completed it.
+
+    An attempt that wrote all its partitions but stopped while they replaced the
+    table's is taken up again: the table may have lost rows that only it holds.
+    """
+    attempt = 0
+    while _exists(folder := f"{staging}/{attempt}"):
+        if _exists(f"{folder}/rows/_SUCCESS") and not _exists(f"{folder}/applied"):
+            return folder, True
+        attempt += 1
+    return folder, False
+
+
+def close_staging(folder: str) -> None:
+    """Note that the partitions of a staging folder are in the table."""
+    store, name = _file_system(folder)
+    with store.open_output_stream(f"{name}/applied") as file:
+        file.write(b"")
 
 
 def sql_literal(value: object) -> str:
@@ -147,8 +188,16 @@ def upsert(
     qualified: str,
     staging: str,
 ) -> MergeReport:
-    """Merge ``source`` (one row per key) into the registered table by key."""
+    """Merge ``source`` (one row per key) into the registered table by key.
+
+    The new content of touched partitions is complete in ``staging`` before any of
+    the table is replaced, so a merge that stops midway is finished by its retry.
+    """
     key, part = table.key, table.partition
+    folder, resumed = open_staging(staging)
+    if resumed:
+        _replace_partitions(spark, table, path, qualified, folder)
+        folder, _ = open_staging(staging)
     target = spark.table(qualified)
     source = source.select(*table.columns)
     src_keys = source.select(key)
@@ -159,9 +208,23 @@ def upsert(
     matched_keys = matched.count()
 
     kept = target.filter(in_values(F.col(part), touched)).join(src_keys, on=key, how="left_anti")
-    write_partitioned(kept.unionByName(source), table, staging)
+    touched_df.write.parquet(f"{folder}/touched")
+    write_partitioned(kept.unionByName(source), table, f"{folder}/rows")
+    emptied = _replace_partitions(spark, table, path, qualified, folder)
+    return MergeReport(
+        source_keys=source.count(),
+        matched_keys=matched_keys,
+        touched=tuple(touched),
+        emptied=tuple(emptied),
+        table_rows_after=spark.table(qualified).count(),
+    )
+
 
-    staged = read_table(spark, table, staging)
+def _replace_partitions(spark: SparkSession, table: TableDef, path: str, qualified: str, folder: str) -> list:
+    """Put staged partitions in the place of the table's; return those left empty."""
+    part = table.partition
+    touched = [r[0] for r in spark.read.parquet(f"{folder}/touched").collect()]
+    staged = read_table(spark, table, f"{folder}/rows")
     present = [r[0] for r in staged.select(part).distinct().collect()]
     (
         staged.write.mode("overwrite")
@@ -173,14 +236,8 @@ def upsert(
     for value in emptied:
         _clear_partition(spark, qualified, table, value)
     register_table(spark, qualified, table, path)
-    rows_after = spark.table(qualified).count()
-    return MergeReport(
-        source_keys=source.count(),
-        matched_keys=matched_keys,
-        touched=tuple(touched),
-        emptied=tuple(emptied),
-        table_rows_after=rows_after,
-    )
+    close_staging(folder)
+    return emptied
 
 
 def partition_value_text(c: Column, data_type: object) -> Column:

@@ -29,8 +29,3 @@ def tag_rules(df: DataFrame, spec: DatasetSpec, extra: Column | None = None) ->
     """Add ``failed_rules`` and ``is_valid`` to every typed row; no row is dropped."""
     tagged = df.withColumn(FAILED_RULES, failed_rules(spec.rules, extra))
     return tagged.withColumn(IS_VALID, F.size(F.col(FAILED_RULES)) == 0)
-
-
-def split_valid_invalid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a tagged batch: valid rows and invalid rows (repeats kept)."""
-    return tagged.filter(F.col(IS_VALID)), tagged.filter(~F.col(IS_VALID))

@@ -45,6 +45,7 @@ ARCHIVE_RUN_AT = utc_datetime("2025-07-03 02:00:00")
 LATER_BATCH_FROM = utc_datetime("2025-05-15 00:00:00")
 # Where the published curated tables live.
 PUBLISHED_ROOT = "s3://shop-lake-data-0417"
+PUBLISHED_DATABASE = "shop_lake"
 
 
 def _lake(spark: SparkSession, label: str) -> LakeLayout:
@@ -241,8 +242,7 @@ def revenue_change_by_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and orders before and after the later batch on each touched date."""
     before, source, after = _orders_before_after(spark, folder)
     touched = reports.touched_partitions(before, source, "order_id", "order_date")
-    amount = F.col("total_amount").cast("decimal(38,10)")
-    counts = reports.partition_counts(before, after, touched, "order_date", amount)
+    counts = reports.partition_counts(before, after, touched, "order_date", "total_amount")
     return counts.select(
         "order_date",
         F.coalesce(F.col("value_before"), F.lit(0)).cast("double").alias("revenue_before"),
@@ -478,7 +478,7 @@ def register_tables(spark: SparkSession, folder: str, published_root: str = PUBL
     published location and the partitions readable through the registration.
     """
     lake, _ = _load(spark, folder, "register_tables", LOAD_ORDER)
-    entries = read_catalog(spark, folder).filter(F.col("database_name") == lake.database)
+    entries = read_catalog(spark, folder).filter(F.col("database_name") == PUBLISHED_DATABASE)
     ours = []
     for name in LOAD_ORDER:
         n = spark.sql(f"SHOW PARTITIONS {lake.qualified(name)}").count()

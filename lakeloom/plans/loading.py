@@ -181,7 +181,7 @@ def load_dataset(
         qualified = lake.qualified(spec.name)
         path = lake.table_path(spec.name)
         curated = prepared.curated(run)
-        if tables.table_exists(spark, qualified):
+        if tables.table_exists(spark, qualified, path):
             merge = tables.upsert(
                 spark, curated, tdef, path, qualified, lake.staging_path(spec.name, run.batch_id)
             )
@@ -250,7 +250,3 @@ def load_all(
 def curated_table(spark: SparkSession, lake: LakeLayout, name: str) -> DataFrame:
     """A curated table through the catalog, columns in declared order."""
     return spark.table(lake.qualified(name)).select(*table_def(DATASETS[name]).columns)
-
-
-def drop_arrival(df: DataFrame) -> DataFrame:
-    return df.drop(*ARRIVAL_COLUMNS)

@@ -39,8 +39,8 @@ def prepare_all(
     products = prepare_batch(raws["products"], PRODUCTS, materialize=materialize)
     orders = prepare_batch(raws["orders"], ORDERS, materialize=materialize)
     keys = {
-        "products": integrity.distinct_keys(products.survivors, "product_id"),
-        "orders": integrity.distinct_keys(orders.survivors, "order_id"),
+        "products": integrity.distinct_keys(products.accepted, "product_id"),
+        "orders": integrity.distinct_keys(orders.accepted, "order_id"),
     }
     if parent_keys:
         keys = {k: v.unionByName(parent_keys[k]).distinct() for k, v in keys.items()}
@@ -48,6 +48,16 @@ def prepare_all(
     return {"products": products, "orders": orders, "order_items": items}
 
 
+def exact_sum(amount: str) -> Column:
+    """Sum of a double column as decimals, so that it does not depend on row order.
+
+    A group with amounts beyond the decimal range is summed as doubles.
+    """
+    value = F.col(amount).try_cast("decimal(38,10)")
+    outside = F.count_if(value.isNull() & F.col(amount).isNotNull())
+    return F.when(outside == 0, F.try_sum(value).cast("double")).otherwise(F.sum(amount))
+
+
 def daily_revenue(curated_orders: DataFrame) -> DataFrame:
     """Revenue and order count per order date, NULL dates last.
 
@@ -57,7 +67,7 @@ def daily_revenue(curated_orders: DataFrame) -> DataFrame:
     return (
         curated_orders.groupBy("order_date")
         .agg(
-            F.sum(F.col("total_amount").cast("decimal(38,10)")).cast("double").alias("revenue"),
+            exact_sum("total_amount").alias("revenue"),
             F.count(F.lit(1)).alias("orders"),
         )
         .orderBy(F.asc_nulls_last("order_date"))
@@ -224,13 +234,13 @@ def _null_safe_join(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
     return left.join(r, left[col].eqNullSafe(r["_r_" + col]), "left").drop("_r_" + col)
 
 
-def partition_counts(before: DataFrame, after: DataFrame, touched: DataFrame, part: str, value: Column | None = None) -> DataFrame:
+def partition_counts(before: DataFrame, after: DataFrame, touched: DataFrame, part: str, amount: str | None = None) -> DataFrame:
     """Rows (and optionally a summed value) per touched partition, before and after."""
     aggs_b = [F.count(F.lit(1)).alias("rows_before")]
     aggs_a = [F.count(F.lit(1)).alias("rows_after")]
-    if value is not None:
-        aggs_b.append(F.sum(value).alias("value_before"))
-        aggs_a.append(F.sum(value).alias("value_after"))
+    if amount is not None:
+        aggs_b.append(exact_sum(amount).alias("value_before"))
+        aggs_a.append(exact_sum(amount).alias("value_after"))
     b = before.groupBy(part).agg(*aggs_b)
     a = after.groupBy(part).agg(*aggs_a)
     out = _null_safe_join(_null_safe_join(touched, b, part), a, part)

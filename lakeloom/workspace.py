@@ -9,6 +9,7 @@ every executor can reach it; a machine-local temporary folder is never used.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 
@@ -48,10 +49,19 @@ def instant(value: dt.datetime) -> Column:
 
 @dataclass(frozen=True)
 class LakeLayout:
-    """Folder layout of the lake: curated tables, rejects, staging and audit."""
+    """Folder layout of the lake: curated tables, rejects, staging and audit.
+
+    Without a name, the catalog database is named after the root, so that lakes
+    at different places never share a table.
+    """
 
     root: str
-    database: str = "shop_lake"
+    database: str = ""
+
+    def __post_init__(self) -> None:
+        if not self.database:
+            digest = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+            object.__setattr__(self, "database", f"shop_lake_{digest}")
 
     def table_path(self, table: str) -> str:
         return f"{self.root}/lakehouse-dwh/{table}"
@@ -60,7 +70,7 @@ class LakeLayout:
         return f"{self.root}/rejected/{table}"
 
     def staging_path(self, table: str, batch_id: str) -> str:
-        return f"{self.root}/staging/{table}/{batch_id}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/staging/{table}/{batch_id}"
 
     def audit_path(self) -> str:
         return f"{self.root}/audit/load_audit"

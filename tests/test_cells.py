@@ -81,3 +81,16 @@ def test_date_cells(spark):
 def test_csv_integers_are_strict(spark):
     got = _one(spark, ["12", " 12 ", "P-12", "12.0", "seven", "-4"], cells.parse_strict_long)
     assert got == {"12": 12, " 12 ": None, "P-12": None, "12.0": None, "seven": None, "-4": -4}
+
+
+def test_cells_at_the_edge_of_a_number(spark):
+    got = _one(
+        spark,
+        ["7.99999999999999999999e0", "\x017", "007", "+7", "1234.5e2", "98765e-3", "5e-9", "0e99999", "1e19", ".5e1", "7e"],
+        cells.parse_long,
+    )
+    assert got["7.99999999999999999999e0"] == 7 and got["\x017"] is None
+    assert got["007"] == got["+7"] == 7 and got["1234.5e2"] == 123450 and got["98765e-3"] == 98
+    assert got["5e-9"] == got["0e99999"] == 0 and got[".5e1"] == 5
+    assert got["1e19"] is None and got["7e"] is None
+    assert _one(spark, ["12\n", "12", " 12"], cells.parse_strict_long) == {"12\n": None, "12": 12, " 12": None}

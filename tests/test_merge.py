@@ -5,8 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from lakeloom.operators import tables
 from lakeloom.operators.datasets import ORDERS
 from lakeloom.plans.loading import curated_table, load_dataset
+from lakeloom.plans.reports import daily_revenue
 from lakeloom.workspace import LakeLayout, RunInfo
 
 COLS = "order_id string, user_id string, order_timestamp string, total_amount string, date string, source_file string"
@@ -60,3 +62,48 @@ def test_later_batch_moves_and_empties_partitions(spark, scratch):
         return {k: v for k, v in row.asDict().items() if k != "ingestion_timestamp"}
 
     assert {k: strip(v) for k, v in again.items()} == {k: strip(v) for k, v in table.items()}
+
+
+def _order(key, day, amount="5"):
+    return (key, "7", f"{day} 10:00:00", amount, day, "a")
+
+
+def test_lakes_do_not_share_tables(spark, scratch):
+    # Made-up order rows; the second lake is loaded while the first one's result is held.
+    lakes = [LakeLayout(os.path.join(scratch, name)) for name in ("one", "two")]
+    load_dataset(spark, _raw(spark, [_order("1", "2025-04-07"), _order("2", "2025-04-08")], "2025-04-10"), ORDERS, lakes[0], RunInfo())
+    first = curated_table(spark, lakes[0], "orders")
+    report = load_dataset(spark, _raw(spark, [_order("9", "2025-04-07")], "2025-04-10"), ORDERS, lakes[1], RunInfo())
+    assert (report.matched_keys, report.table_rows_after) == (0, 1)
+    assert {r["order_id"] for r in first.collect()} == {1, 2}
+
+
+def test_merge_stopped_midway_is_finished_by_its_retry(spark, scratch, monkeypatch):
+    # Made-up order rows; the process stops after it emptied part of the table.
+    lake, run = LakeLayout(os.path.join(scratch, "lake")), RunInfo()
+    load_dataset(spark, _raw(spark, [_order(k, "2025-04-07") for k in "123"], "2025-04-10"), ORDERS, lake, RunInfo())
+    later = _raw(spark, [_order("3", "2025-04-07", "8"), _order("4", "2025-04-07")], "2025-05-10")
+    replace = tables._replace_partitions
+
+    def stop(spark, table, path, qualified, folder):
+        tables._clear_partition(spark, qualified, table, dt.date(2025, 4, 7))
+        raise InterruptedError
+
+    monkeypatch.setattr(tables, "_replace_partitions", stop)
+    try:
+        load_dataset(spark, later, ORDERS, lake, run)
+    except InterruptedError:
+        pass
+    monkeypatch.setattr(tables, "_replace_partitions", replace)
+    load_dataset(spark, later, ORDERS, lake, run)
+    rows = {r["order_id"]: r["total_amount"] for r in curated_table(spark, lake, "orders").collect()}
+    assert rows == {1: 5, 2: 5, 3: 8, 4: 5}
+
+
+def test_daily_revenue_values(spark):
+    rows = [(1, "2025-04-07", 10.1), (2, "2025-04-07", 0.2), (3, "2025-04-08", 1e30), (4, "2025-04-08", 2.0), (5, None, 3.0)]
+    orders = spark.createDataFrame(rows, "order_id long, day string, total_amount double").selectExpr(
+        "order_id", "CAST(day AS DATE) AS order_date", "total_amount"
+    )
+    got = [(str(r["order_date"]), r["revenue"], r["orders"]) for r in daily_revenue(orders).collect()]
+    assert got == [("2025-04-07", 10.3, 2), ("2025-04-08", 1e30, 2), ("None", 3.0, 1)]

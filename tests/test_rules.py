@@ -19,11 +19,15 @@ def _valid_ids(df, key):
 
 def test_trimmed_headers_and_typing(spark):
     df = spark.createDataFrame(
-        [("1", "9.99", "2025-04-01 10:00:00"), ("2", None, "not-a-date"), ("x", "-5.00", None)],
-        "` order_id ` string, total_amount string, order_timestamp string",
+        [("41", "17.25", " 2031-02-03 "), ("n/a", "12,5", "soon")],
+        "` order_id ` string, `total_amount	` string, date string",
     )
     t = trim_headers(df)
-    assert t.columns == ["order_id", "total_amount", "order_timestamp"]
+    assert t.columns == ["order_id", "total_amount", "date"]
+    typed = type_cells(t.selectExpr("*", "'8' AS user_id", "NULL AS order_timestamp"), ORDERS).collect()
+    assert [(r["order_id"], r["total_amount"], str(r["order_date"])) for r in typed] == [
+        (41, 17.25, "2031-02-03"), (None, None, "None")
+    ]
 
 
 def test_required_columns(spark):
@@ -43,13 +47,13 @@ def test_order_rules(spark):
     tagged = _orders(
         spark,
         [
-            ("1", "5", "2025-04-01T00:00:00", "9.99", "2025-04-01"),
-            (None, "5", "2025-04-01T00:00:00", "9.99", "2025-04-01"),
-            ("3", "5", "not-a-timestamp", "9.99", "2025-04-01"),
-            ("4", "5", "2025-04-01T00:00:00", "-0.01", "2025-04-01"),
-            ("5", "5", "2025-04-01T00:00:00", None, "2025-04-01"),
-            ("6", "5", "2025-04-01T00:00:00", "0", "unknown"),
-            ("7", "5", "2025-04-01T00:00:00", "NaN", "2025-04-01"),
+            ("1", "88", "2031-02-03 18:45", "64.10", "2031-02-03"),
+            (None, "88", "2031-02-03 18:45", "64.10", "2031-02-03"),
+            ("3", "88", "half past six", "64.10", "2031-02-03"),
+            ("4", "88", "2031-02-03 18:45", "-250", "2031-02-03"),
+            ("5", "88", "2031-02-03 18:45", None, "2031-02-03"),
+            ("6", "88", "2031-02-03 18:45", "0", "unknown"),
+            ("7", "88", "2031-02-03 18:45", "NaN", "2031-02-03"),
         ],
     )
     rules = {r["order_id"]: r["failed_rules"] for r in tagged.collect()}
