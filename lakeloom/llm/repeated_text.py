@@ -13,8 +13,10 @@ gives the dictionary of distinct phrases with their counts:
 * a trigger that occurs once owns no repeated string: most of a corpus ends here;
 * a phrase that occurs twice or more is repeated as a whole;
 * only phrases at the rim of a repeated passage, which share their trigger with
-  other phrases but differ from all of them, have their strings compared one by
-  one, one representative for each distinct phrase.
+  other phrases but differ from some of them, are looked into, one representative
+  for each distinct phrase. They are cut into blocks of a few strings, which are
+  judged in the same way by the bytes that their strings share; only in the blocks
+  where a passage begins or ends are strings compared one by one.
 
 Strings are ordered by hash, not alphabetically: equal strings have to meet, and
 nothing here reads the order of different ones. All groups are sums or joins that
@@ -38,6 +40,8 @@ from lakeloom.llm.tables import SLICE_BYTES, text_slices, written
 #: such as common lines, but lie closer together.
 TRIGGER_SHARE = 0.5
 SHORTEST = 50
+#: Strings of a block: fewer make more blocks to compare, more leave more single strings.
+BLOCK = 16
 _PLACE = np.uint64((1 << 23) - 1)
 
 
@@ -97,24 +101,48 @@ def _parse(length: int):
     return parse
 
 
-def _strings(length: int):
-    """Hash every string of the phrases listed beside a text."""
+def blocks(data: np.ndarray, strings: int, length: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """``(first, core, whole, hashes)`` for every block of a phrase's strings.
 
-    def hash_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``data`` holds the phrase with its margins. Blocks are laid out from the trigger,
+    so equal strings of two phrases stand in blocks with the same core: the bytes
+    that all strings of a full block share. ``whole`` covers the strings that the
+    phrase has of the block, and ``hashes`` are theirs, one by one.
+    """
+    spans = SpanHashes(data)
+    values = spans.windows(length)
+    trigger = int(np.argmin(spans.windows(trigger_bytes(length)) & ~_PLACE))
+    edges = np.arange(trigger % BLOCK - BLOCK, strings, BLOCK)
+    edges = edges[edges + BLOCK > 0]
+    firsts, ends = np.maximum(edges, 0), np.minimum(edges + BLOCK, strings)
+    cores = spans.spans(edges + BLOCK - 1, edges + length)
+    wholes = spans.spans(firsts, ends + length - 1)
+    for first, end, core, whole in zip(firsts.tolist(), ends.tolist(), cores.view(np.int64), wholes.view(np.int64)):
+        yield first, core, whole, values[first:end].view(np.int64)
+
+
+def _blocks(length: int):
+    """The blocks of the phrases listed beside a text."""
+
+    def cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             for key, text, rims in zip(batch.column("row").to_pylist(), texts, batch.column("rims").to_pylist()):
                 data = np.frombuffer(text.as_py(), np.uint8)
-                held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-                for rim in rims:
-                    first, count = rim["first"], rim["strings"]
-                    values = SpanHashes(data[first : first + count + length - 1]).windows(length)
-                    held.append((values.view(np.int64), np.arange(first, first + count), np.full(count, rim["alone"])))
-                values, places, alone = map(np.concatenate, zip(*held))
-                columns = [values, np.full(len(values), key), places, alone]
-                yield pa.record_batch([pa.array(c) for c in columns], names=["string", "row", "first", "alone"])
-
-    return hash_strings
+                held = [
+                    (core, whole, key, rim["first"] + first, rim["alone"], hashes)
+                    for rim in rims
+                    for first, core, whole, hashes in blocks(
+                        data[rim["first"] : rim["first"] + rim["strings"] + length - 1], rim["strings"], length
+                    )
+                ]
+                *columns, hashes = zip(*held)
+                ends = np.cumsum([0, *map(len, hashes)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(hashes)))
+                names = ["core", "whole", "row", "first", "alone", "strings"]
+                yield pa.record_batch([*map(pa.array, columns), lists], names=names)
+
+    return cut_blocks
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
@@ -160,18 +188,40 @@ def repeated_strings(docs: DataFrame, length: int = 400, keep_one: bool = False)
         "repeated-phrases",
     )
     rims = known.where("mixed and shown").groupBy("row").agg(F.collect_list(F.struct("first", "strings", "alone")).alias("rims"))
+    parts = written(
+        texts.join(rims, "row").mapInArrow(
+            _blocks(length), "core long, whole long, row long, first long, alone boolean, strings array<long>"
+        ),
+        "blocks",
+    )
+    cores = written(
+        parts.groupBy("core")
+        .agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed"), F.min(place).alias("kept"))
+        .where("times > 1")
+        .drop("times"),
+        "cores",
+    )
+    met = parts.join(cores, "core")
     strings = written(
-        texts.join(rims, "row").mapInArrow(_strings(length), "string long, row long, first long, alone boolean"), "strings"
+        met.where("mixed")
+        .select("row", F.col("first").alias("start"), "alone", F.posexplode("strings").alias("step", "string"))
+        .select("string", "row", (F.col("start") + F.col("step")).alias("first"), "alone"),
+        "strings",
     )
+    repeated = strings.groupBy("string").agg(F.count("*").alias("times"), F.min(place).alias("kept")).where("times > 1")
     if keep_one:
         whole = known.where("not alone and not shown")
-        lowest = strings.groupBy("string").agg(F.count("*").alias("times"), F.min(place).alias("kept")).where("times > 1")
-        single = strings.join(lowest, "string").where(place != F.col("kept"))
+        block = met.where(~F.col("mixed") & (place != F.col("kept")))
+        single = strings.join(repeated, "string").where(place != F.col("kept"))
     else:
         whole = known.where("not alone")
-        repeated = strings.groupBy("string").count().where("count > 1")
+        block = met.where("alone and not mixed")
         single = strings.where("alone").join(repeated, "string", "left_semi")
-    runs = whole.select("row", "first", "strings").union(single.select("row", "first", F.lit(1).cast("long")))
+    runs = (
+        whole.select("row", "first", "strings")
+        .union(block.select("row", "first", F.size("strings").cast("long")))
+        .union(single.select("row", "first", F.lit(1).cast("long")))
+    )
     return runs.groupBy("row").agg(F.collect_list(F.struct("first", "strings")).alias("runs"))
 
 
