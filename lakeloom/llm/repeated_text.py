@@ -175,7 +175,9 @@ def repeated_strings(docs: DataFrame, length: int = 400, keep_one: bool = False)
     )
     place = F.struct("row", "first")
     shared = parse.join(triggers, "trigger")
-    dictionary = shared.groupBy("phrase").agg(F.count("*").alias("copies"), F.min(place).alias("shown"))
+    dictionary = written(
+        shared.groupBy("phrase").agg(F.count("*").alias("copies"), F.min(place).alias("shown")), "dictionary"
+    )
     known = written(
         shared.join(dictionary, "phrase").select(
             "row",
