@@ -199,7 +199,9 @@ def upsert(
         _replace_partitions(spark, table, path, qualified, folder)
         folder, _ = open_staging(staging)
     target = spark.table(qualified)
-    source = source.select(*table.columns)
+    # Written once: the key checks, the merge and the counts below all read it.
+    source.select(*table.columns).write.parquet(f"{folder}/source")
+    source = spark.read.schema(table.schema()).parquet(f"{folder}/source")
     src_keys = source.select(key)
 
     matched = target.select(key, part).join(src_keys, on=key, how="left_semi")

@@ -332,6 +332,11 @@ def load_order_items(spark: SparkSession, folder: str) -> DataFrame:
     return curated_table(spark, lake, "order_items")
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all three datasets and return the product pairs that orders share."""
+    return reports.bought_together(load_order_items(spark, folder))
+
+
 def _rejects_of(spark: SparkSession, lake: LakeLayout, dataset: str) -> DataFrame:
     spec = DATASETS[dataset]
     return rejects.read_rejects(spark, lake.rejects_path(dataset), rejects.reject_ddl(list(spec.columns)))

@@ -162,10 +162,12 @@ def load_dataset(
     parents = parent_key_sets(spark, lake, spec) if spec.parents else None
     prepared = prepare_batch(raw, spec, parents, orphans_per_arrival)
     tagged = prepared.tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    # Few rows behind a join with whole tables: tested, written and counted below.
+    orphans = prepared.orphans.persist(StorageLevel.MEMORY_AND_DISK)
     prepared = PreparedBatch(
         spec=spec,
         tagged=tagged,
-        orphans=prepared.orphans,
+        orphans=orphans,
         accepted=prepared.accepted,
         survivors=prepared.survivors,
     )
@@ -192,6 +194,7 @@ def load_dataset(
             touched = tuple(r[0] for r in written.select(tdef.partition).distinct().collect())
             merge = tables.MergeReport(n, 0, touched, (), n)
     finally:
+        orphans.unpersist()
         tagged.unpersist()
 
     report = LoadReport(

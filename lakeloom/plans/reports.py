@@ -74,6 +74,31 @@ def daily_revenue(curated_orders: DataFrame) -> DataFrame:
     )
 
 
+def bought_together(items: DataFrame) -> DataFrame:
+    """Pairs of products that share orders, and how much more often than chance.
+
+    ``items`` are curated order lines. A pair comes once, the smaller product first,
+    with ``orders_together`` and ``lift``: the number of shared orders over the number
+    expected if products were chosen independently. Repeated lines of a product in an
+    order count once; lines without an order or product count nowhere.
+    """
+    baskets = items.select("order_id", "product_id").dropna().distinct()
+    second = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (
+        baskets.withColumnRenamed("product_id", "product_a")
+        .join(second, "order_id")
+        .where("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count("*").alias("orders_together"))
+    )
+    orders = baskets.groupBy("product_id").agg(F.count("*").cast("double").alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(side)), f"product_{side}")
+    total = baskets.agg(F.count_distinct("order_id")).scalar()
+    lift = F.col("orders_together") * total / (F.col("a") * F.col("b"))
+    return pairs.select("product_a", "product_b", "orders_together", lift.alias("lift"))
+
+
 def orphan_items(items: PreparedBatch) -> DataFrame:
     """Distinct valid item rows whose product, or failing that order, is missing."""
     rule = F.col(FAILED_RULES)[0]
