@@ -28,11 +28,15 @@ from lakeloom.llm.tables import text_slices
 #: Elements that flow within a line of text; all others begin a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text of the page.
-HIDDEN = frozenset("head iframe math noscript object script select style svg template textarea title".split())
+HIDDEN = frozenset("annotation annotation-xml iframe noscript object script select style svg template textarea title".split())
+#: What can stand in the head; anything else ends it, as its tags may be left out.
+HEAD = frozenset("base basefont bgsound link meta noscript script style template title".split())
 #: Their content is text up to the end tag, whatever it looks like.
 RAW = frozenset("script style textarea title iframe noscript".split())
 #: An element here ends an open one of the same set, up to the given container.
@@ -45,6 +49,7 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL,
 )
+_BODY = re.compile(r"(?=<body[\s>])", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)|\b(hidden)\b""", re.IGNORECASE)
 _MAIN = re.compile(r"\bmain(?:=(no))?(?=\s|$)")
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -70,11 +75,13 @@ def parse(page: str) -> list[Node]:
     links = 0
     skip = ""
     depth = 0
+    in_head = False
     at = 0
     while at <= len(page):
         found = _MARKUP.search(page, at)
         end = found.start() if found else len(page)
-        if end > at and not skip:
+        if end > at and not skip and not (in_head and page[at:end].isspace()):
+            in_head = False
             if run is None:
                 run = Node(open_[-1], "#text")
                 nodes.append(run)
@@ -94,19 +101,22 @@ def parse(page: str) -> list[Node]:
                 depth += -1 if close else 1
                 if depth <= 0:
                     skip = ""
-            elif skip == "head" and tag == "body" and not close:
-                skip = ""
-            if skip or tag != "body":
-                continue
+            continue
+        if tag == "head":
+            in_head = not close and len(open_) == 1
+            run = None if in_head else run
+            continue
+        in_head = in_head and tag in HEAD
         if tag in HIDDEN and not attributes.endswith("/"):
             if close:
                 continue
             if tag in RAW:
-                stop = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at)
+                # Without an end tag, the body at least is not part of it.
+                stop = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(page, at) or _BODY.search(page, at)
                 at = stop.end() if stop else len(page)
             else:
                 skip, depth = tag, 1
-            run = None if tag not in ("script", "style", "svg", "noscript", "template") else run
+            run = None if tag not in ("annotation", "annotation-xml", "script", "style", "svg", "noscript", "template") else run
             continue
         if tag in INLINE:
             if tag == "a":

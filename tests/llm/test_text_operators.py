@@ -189,6 +189,17 @@ def test_main_text_of_pages(spark):
     assert got == {1: main, 2: "", 3: "", 4: ""}
 
 
+def test_head_without_end_tag_and_formulas():
+    words = "It was a long day, and nobody wanted to go home. " * 3
+    article = f"<article><h1>Title</h1><p>{words}</p><p>Here <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>TeX</annotation></semantics></math> holds. {words}</p></article>"
+    head = "<html><head>\n<title>T</title><script>p('<div>')</script>\n<meta charset=utf-8>"
+    main = f"Title\n\n{words.strip()}\n\nHere x=2 holds. {words.strip()}"
+    model = page_text.page_model()
+    assert model.main_text(head + article) == main
+    assert model.main_text(f"{head}</head><body>{article}</body></html>") == main
+    assert model.main_text(f"<html><head><title>T</head><body>{article}</body></html>") == main
+
+
 def test_quality_is_learned_from_labels(spark):
     good = [(i, _text(i, 200)) for i in range(60)]
     bad = [(i, " ".join(["BUY!!"] * 90) if i % 2 else _text(i).replace(" ", " | $$ ")) for i in range(60, 120)]
