@@ -1,22 +1,31 @@
 """Find licence notices in documents with DataFrame functions alone.
 
-A passage (a line, or a paragraph of several lines) is normalised to words and
-compared with licence templates by the Dice coefficient of their sets of word
-pairs. Two sizes alone bound that coefficient, so a template is compared only with
-passages of a fitting size. A match also has to hold most pairs of its template;
-``keywords`` picks words that cannot all be missing, and documents without any of
-them are dropped before they are cut into passages.
+Texts are normalised to words and compared with licence templates by the Dice
+coefficient of their sets of word pairs. Compared are whole lines, whole paragraphs of
+several lines and, for notices that share their line with other text or span several
+paragraphs, runs of as many words as a template has. A match has to hold most pairs of
+its template; ``keywords`` picks words that cannot all be missing. Documents without
+any of them are dropped first, and a run is laid wherever a pair with a keyword stands
+at the place that it has in the template.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SIMILARITY = 0.8
+#: Words of any text; they are keywords only where a template has no others.
+COMMON = frozenset("a all an and any are as at be by for from if in is it may not of on or other such terms that the this to under version with you your".split())
+#: Long texts repeat their keywords, so this many pairs with one are enough to find them.
+PAIRS_WITH_KEYWORD = 40
+WORD = "[\\p{L}\\p{N}]+"
+NO_WORD = "[^\\p{L}\\p{N}]"
 
 #: Texts that public licences ask to be put beside licensed work, by licence.
 TEMPLATES: list[tuple[str, str]] = [
@@ -36,10 +45,10 @@ TEMPLATES: list[tuple[str, str]] = [
 ]
 
 
-def word_pairs(text: str) -> set[str]:
-    """Neighbouring words of a template, normalised as passages are."""
+def word_pairs(text: str) -> list[str]:
+    """Neighbouring words of a template in their order, normalised as passages are."""
     words = re.findall(r"[^\W_]+", text.lower())
-    return {f"{a} {b}" for a, b in zip(words, words[1:])}
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
 def keywords(templates: list[set[str]], similarity: float) -> list[str]:
@@ -47,10 +56,10 @@ def keywords(templates: list[set[str]], similarity: float) -> list[str]:
 
     A match misses at most a share ``1 - s / (2 - s)`` of a template's pairs, so words
     that occur in more pairs than that cannot all be missing. The word that serves
-    most templates is taken first; short words, which any text has, come last.
+    most templates is taken first; numbers and words that any text has come last.
     """
     chosen: list[str] = []
-    short = [int(len(pairs) * (1 - similarity / (2 - similarity)) + 1e-9) + 1 for pairs in templates]
+    short = [min(PAIRS_WITH_KEYWORD, int(len(pairs) * (1 - similarity / (2 - similarity)) + 1e-9) + 1) for pairs in templates]
     left = [set(pairs) for pairs in templates]
     while any(need > 0 for need in short):
         gains: Counter[str] = Counter()
@@ -58,7 +67,7 @@ def keywords(templates: list[set[str]], similarity: float) -> list[str]:
             if need > 0:
                 own = Counter(word for pair in pairs for word in set(pair.split()))
                 gains.update({word: min(times, need) / need for word, times in own.items()})
-        best = max(gains, key=lambda word: (len(word) > 4, gains[word], word))
+        best = max(gains, key=lambda word: (word not in COMMON and not word.isdigit(), gains[word], word))
         chosen.append(best)
         for at, pairs in enumerate(left):
             held = {pair for pair in pairs if best in pair.split()}
@@ -67,9 +76,31 @@ def keywords(templates: list[set[str]], similarity: float) -> list[str]:
     return chosen
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _constant(value: object, ddl: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
 def _pairs(words: Column) -> Column:
-    count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b)))
+    """Neighbouring words; ``words`` may carry the marks that follow them."""
+    plain = F.transform(words, lambda x: F.regexp_replace(F.lower(x), NO_WORD, ""))
+    return _let(plain, lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def _words(text: Column) -> Column:
+    """Words of a text, each with the marks and spaces up to the next one."""
+    return F.regexp_extract_all(text, F.lit(f"{WORD}{NO_WORD}*"), F.lit(0))
+
+
+def _match(pairs: Column, template: Column) -> Column:
+    """How well distinct pairs match a template; ``rank`` is the shared pairs less those that only one side has."""
+    shared = F.size(F.array_intersect(pairs, template["pairs"]))
+    both = F.size(pairs) + F.size(template["pairs"])
+    return _let(shared, lambda n: F.struct((3 * n - both).alias("rank"), (2 * n / both).alias("similarity"), template["license"].alias("license")))
 
 
 def find_notices(
@@ -78,40 +109,113 @@ def find_notices(
     """Passages that match a licence template: one row for each.
 
     ``templates`` are pairs of a licence name and a text of two words or more. Returns
-    ``doc_id``, ``kind`` (``line`` or ``paragraph``), ``place`` (number of the passage in
-    the document, from 0), ``license``, ``similarity`` and the ``passage`` as written;
-    the best template counts, the later name on ties. NULL and empty texts hold none;
-    repeated rows are reported each; other columns of ``docs`` are ignored.
+    ``doc_id``, ``kind`` (``line``, ``paragraph`` or ``words``), ``place`` (number of the
+    line, paragraph or first word in the document, from 0), ``license``, ``similarity``
+    and the ``passage`` as written. The template with the most shared pairs, less those
+    that only one side has, counts; the later name on ties. Runs of words do not overlap
+    each other, and are left out within a line or paragraph that matches as a whole.
+    NULL and empty texts hold none; repeated rows are reported each; other columns of
+    ``docs`` are ignored.
     """
     known = [(name, pairs) for name, text in (TEMPLATES if templates is None else templates) if (pairs := word_pairs(text))]
-    words = "|".join(keywords([pairs for _, pairs in known], similarity))
-    hint = f"(?:^|[^\\p{{L}}\\p{{N}}])(?:{words})(?:$|[^\\p{{L}}\\p{{N}}])"
-    lines = F.transform(F.split("text", "\r?\n"), lambda x, i: F.struct(F.lit("line").alias("kind"), i.alias("place"), x.alias("passage")))
-    paragraphs = F.transform(
-        F.split("text", "\r?\n\\s*\n"), lambda x, i: F.struct(F.lit("paragraph").alias("kind"), i.alias("place"), x.alias("passage"))
+    if not known:
+        return docs.sparkSession.createDataFrame([], "doc_id long, kind string, place int, license string, similarity double, passage string")
+    chosen = set(keywords([set(pairs) for _, pairs in known], similarity))
+    hint = f"(?:^|{NO_WORD})(?:{'|'.join(sorted(chosen))})(?:$|{NO_WORD})"
+    places: dict[str, list[dict[str, int]]] = defaultdict(list)
+    for number, (_, pairs) in enumerate(known):
+        times = Counter(pairs)
+        for at, pair in enumerate(pairs):
+            # In long texts, pairs that occur once are enough and fix the place.
+            if not chosen.isdisjoint(pair.split()) and (times[pair] == 1 or len(pairs) <= 3 * PAIRS_WITH_KEYWORD):
+                places[pair].append({"template": number, "at": at})
+    all_templates = _constant(
+        [{"license": name, "length": len(pairs), "pairs": sorted(set(pairs))} for name, pairs in known],
+        "array<struct<license: string, length: int, pairs: array<string>>>",
     )
-    several = F.filter(paragraphs, lambda x: F.trim(x["passage"]).contains("\n"))
-    passages = (
-        docs.select("doc_id", "text")
-        .where(F.lower("text").rlike(hint))
-        .select("doc_id", F.explode(F.concat(lines, several)).alias("part"))
-        .select("doc_id", "part.*")
-        .where(F.lower("passage").rlike(hint))
+    all_places = _constant(places, "map<string, array<struct<template: int, at: int>>>")
+    low, high = similarity / (2 - similarity), (2 - similarity) / similarity
+
+    def whole(kind: str, parts: Column, fits: Callable[[Column], Column]) -> Column:
+        """Lines or paragraphs that match, with the numbers of their first word and of the word after them."""
+
+        def best(pairs: Column) -> Column:
+            near = F.filter(all_templates, lambda t: F.size(pairs).between(F.size(t["pairs"]) * low - 1e-9, F.size(t["pairs"]) * high + 1e-9))
+            return F.array_max(F.filter(F.transform(near, lambda t: _match(pairs, t)), lambda m: m["similarity"] >= similarity))
+
+        def matched(all_parts: Column) -> Column:
+            hits = F.filter(
+                F.transform(all_parts, lambda x, i: F.struct(i.alias("place"), x.alias("passage"))),
+                lambda x: fits(x["passage"]) & F.lower(x["passage"]).rlike(hint),
+            )
+            scored = F.transform(hits, lambda x: F.struct(x["place"], x["passage"], _let(F.array_distinct(_pairs(_words(x["passage"]))), best).alias("best")))
+            return F.transform(
+                F.filter(scored, lambda x: x["best"].isNotNull()),
+                lambda x: _let(
+                    F.size(_words(F.array_join(F.slice(all_parts, F.lit(1), x["place"]), "\n"))),
+                    lambda first: F.struct(
+                        F.lit(kind).alias("kind"), x["place"].alias("place"), x["best"].alias("best"), x["passage"].alias("passage"),
+                        first.alias("first"), (first + F.size(_words(x["passage"]))).alias("end"),
+                    ),
+                ),
+            )
+
+        return _let(parts, matched)
+
+    def runs(words: Column, taken: Column) -> Column:
+        """Runs of words that match, best first, without those that a better match overlaps."""
+
+        def found(pairs: Column) -> Column:
+            hits = F.filter(F.transform(pairs, lambda x, i: F.when(x.isin(list(places)), F.struct(x.alias("pair"), i.alias("at")))), lambda x: x.isNotNull())
+            starts = F.transform(
+                hits,
+                lambda x: F.transform(F.element_at(all_places, x["pair"]), lambda p: F.struct(p["template"], F.greatest(x["at"] - p["at"], F.lit(0)).alias("first"))),
+            )
+
+            def scored(x: Column) -> Column:
+                return _let(
+                    F.get(all_templates, x["template"]),
+                    lambda t: F.struct(
+                        _let(F.array_distinct(F.slice(pairs, x["first"] + 1, t["length"])), lambda own: _match(own, t)).alias("best"),
+                        x["first"].alias("first"), F.least(x["first"] + t["length"] + 1, F.size(pairs) + 1).alias("end"),
+                    ),
+                )
+
+            good = F.filter(F.transform(F.array_distinct(F.flatten(starts)), scored), lambda x: x["best"]["similarity"] >= similarity)
+            free = F.filter(
+                good,
+                lambda x: ~F.exists(
+                    taken,
+                    lambda y: (x["first"] < y["end"]) & (y["first"] < x["end"])
+                    & (((x["first"] >= y["first"]) & (x["end"] <= y["end"])) | (x["best"]["rank"] <= y["best"]["rank"])),
+                ),
+            )
+            return _let(
+                F.sort_array(free, asc=False),
+                lambda all_runs: F.aggregate(
+                    all_runs,
+                    F.slice(all_runs, 1, 0),
+                    lambda kept, x: F.when(F.exists(kept, lambda y: (x["first"] < y["end"]) & (y["first"] < x["end"])), kept).otherwise(F.concat(kept, F.array(x))),
+                ),
+            )
+
+        return F.transform(
+            _let(_pairs(words), found),
+            lambda x: F.struct(
+                F.lit("words").alias("kind"), x["first"].alias("place"), x["best"].alias("best"),
+                F.rtrim(F.array_join(F.slice(words, x["first"] + 1, x["end"] - x["first"]), "")).alias("passage"), x["first"].alias("first"), x["end"].alias("end"),
+            ),
+        )
+
+    text = F.col("text")
+    passages = F.concat(
+        whole("line", F.split(text, "\r?\n"), lambda x: F.lit(True)),
+        whole("paragraph", F.split(text, "\r?\n\\s*\n"), lambda x: F.trim(x).contains("\n")),
     )
-    plain = F.trim(F.regexp_replace(F.lower("passage"), "[^\\p{L}\\p{N}]+", " "))
-    largest = max((len(pairs) for _, pairs in known), default=0) * (2 - similarity) / similarity
-    # Repeated pairs count once, so only a passage's distinct pairs bound its size.
-    split = passages.withColumn("pairs", _pairs(F.split(plain, " "))).where(F.size("pairs") <= largest)
-    size = F.size("pairs")
-    scores = []
-    for name, pairs in known:
-        shared = F.size(F.array_intersect("pairs", F.array(*map(F.lit, sorted(pairs)))))
-        fits = size.between(len(pairs) * similarity / (2 - similarity) - 1e-9, len(pairs) * (2 - similarity) / similarity + 1e-9)
-        dice = F.when(fits, 2 * shared / (size + len(pairs))).otherwise(0.0)
-        scores.append(F.struct(dice.alias("similarity"), F.lit(name).alias("license")))
-    best = F.array_max(F.array(*scores)) if scores else F.struct(F.lit(0.0).alias("similarity"), F.lit("").alias("license"))
+    every = _let(passages, lambda taken: F.concat(taken, _let(_words(text), lambda words: runs(words, taken))))
     return (
-        split.withColumn("best", best)
-        .where(F.col("best.similarity") >= similarity)
-        .select("doc_id", "kind", "place", "best.license", "best.similarity", "passage")
+        docs.select("doc_id", "text")
+        .where(F.lower("text").rlike(hint))
+        .select("doc_id", F.explode(every).alias("part"))
+        .select("doc_id", "part.kind", "part.place", "part.best.license", "part.best.similarity", "part.passage")
     )

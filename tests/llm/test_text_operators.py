@@ -180,6 +180,20 @@ def test_licence_notices(spark):
     assert sorted((r["doc_id"], r["kind"], r["place"], r["license"]) for r in got) == [(1, "line", 2, "MIT"), (1, "paragraph", 1, "MIT")]
 
 
+def test_licence_notices_within_other_text(spark):
+    header = next(text for name, text in license_notices.TEMPLATES if name == "Apache-2.0" and text.startswith("Unless"))
+    texts = [
+        (1, "Copyright 2020 Jane Doe. Licensed under the Apache License, Version 2.0. All is well."),
+        (2, f"{_text(1, 300)} {header} {_text(2, 300)}".replace("\n", " ")),
+        (3, "Released under the MIT License\nCode by Jo, and much more of it. Released under the MIT License, as said above."),
+    ]
+    got = license_notices.find_notices(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["kind"], r["place"], r["license"]) for r in got) == [
+        (1, "words", 4, "Apache-2.0"), (2, "words", 300, "Apache-2.0"), (3, "line", 0, "MIT"), (3, "words", 13, "MIT"),
+    ]
+    assert {r["doc_id"]: r["passage"] for r in got}[1] == "Licensed under the Apache License, Version 2.0."
+
+
 def test_main_text_of_pages(spark):
     body = "<p>One &amp; two,\n  three. It was a long day, and nobody wanted to go home.</p><p>Four<br>five <b>six</b></p>"
     page = f"<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><article><h1>Title</h1>{body}<script>p('</p>')</script></article><div class=comments><p>Nice one!</p></div><footer>Foot"
