@@ -194,6 +194,33 @@ def test_licence_notices_within_other_text(spark):
     assert {r["doc_id"]: r["passage"] for r in got}[1] == "Licensed under the Apache License, Version 2.0."
 
 
+def test_licence_variants_and_versions_are_told_apart(spark):
+    notices = {
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "Licensed under the MIT License": "MIT",
+        "This work is licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Neither the name of Acme nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.": "BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+    }
+    texts = [*notices, *(f"We met at noon. {notice.rstrip('.')}. Then we went home." for notice in notices)]
+    got = license_notices.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == list(enumerate([*notices.values()] * 2))
+
+
+def test_full_licence_texts(spark):
+    full = {name: text for name, text in license_notices.TEMPLATES if len(text) > 600}
+    texts = [(i, f"{_text(i, 50)}\n\n{text}\n\n{_text(i + 99, 50)}") for i, text in enumerate(full.values())]
+    got = license_notices.find_notices(spark.createDataFrame(texts, "doc_id long, text string").repartition(4)).where("kind = 'words'").collect()
+    longest = {}
+    for r in got:
+        longest[r["doc_id"]] = max(longest.get(r["doc_id"], (0, "")), (len(r["passage"]), r["license"]))
+    assert len(full) > 15 and [longest[i][1] for i in range(len(full))] == list(full)
+
+
 def test_main_text_of_pages(spark):
     body = "<p>One &amp; two,\n  three. It was a long day, and nobody wanted to go home.</p><p>Four<br>five <b>six</b></p>"
     page = f"<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><article><h1>Title</h1>{body}<script>p('</p>')</script></article><div class=comments><p>Nice one!</p></div><footer>Foot"
