@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.datasets import FILE_MODIFIED_AT, SOURCE_FILE
+from lakeloom.operators.datasets import ARRIVAL_COLUMNS, FILE_MODIFIED_AT, SOURCE_FILE
 
 
 def latest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -31,3 +31,15 @@ def latest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
         .agg(F.max(packed).alias("_row"))
     )
     return best.select(*[F.col("_row")[c].alias(c) for c in columns])
+
+
+def not_superseded(latest: DataFrame, key: str, applied: DataFrame) -> DataFrame:
+    """Rows of ``latest`` whose key has no later arrival in ``applied``.
+
+    Both hold the key and the arrival columns. This keeps the order of files when they
+    are applied in several batches, whatever their limits.
+    """
+    arrival = F.struct(FILE_MODIFIED_AT, SOURCE_FILE)
+    newest = applied.groupBy(key).agg(F.max(arrival).alias("_applied"))
+    kept = latest.join(newest, on=key, how="left").where(F.col("_applied").isNull() | (arrival >= F.col("_applied")))
+    return kept.drop("_applied", *ARRIVAL_COLUMNS)

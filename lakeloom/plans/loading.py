@@ -152,12 +152,14 @@ def load_dataset(
     run: RunInfo,
     audit: bool = True,
     orphans_per_arrival: bool = False,
+    keep_arrivals: bool = False,
 ) -> LoadReport:
     """Load one batch of raw cells of a dataset into its curated table.
 
     Parents must already be loaded: children are checked against the whole
     curated parent tables. The table commits on its own; a later failure does
-    not undo it.
+    not undo it. With ``keep_arrivals`` the arrival of each key's row is kept beside the
+    table, and a row from an earlier file never replaces one from a later file.
     """
     parents = parent_key_sets(spark, lake, spec) if spec.parents else None
     prepared = prepare_batch(raw, spec, parents, orphans_per_arrival)
@@ -179,6 +181,12 @@ def load_dataset(
         rejects.write_rejects(reject_rows, lake.rejects_path(spec.name), run.batch_id)
         orphan_count = prepared.orphans.count() if spec.parents else 0
 
+        if keep_arrivals:
+            latest = survivors.latest_per_key(prepared.accepted, spec.key, [*spec.column_names, *ARRIVAL_COLUMNS])
+            applied = lake.applied_path(spec.name)
+            latest.select(spec.key, *ARRIVAL_COLUMNS).write.mode("overwrite").parquet(f"{applied}/batch={run.batch_id}")
+            prepared.survivors = survivors.not_superseded(latest, spec.key, spark.read.parquet(applied))
+
         tdef = table_def(spec)
         qualified = lake.qualified(spec.name)
         path = lake.table_path(spec.name)

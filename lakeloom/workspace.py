@@ -72,6 +72,9 @@ class LakeLayout:
     def staging_path(self, table: str, batch_id: str) -> str:
         return f"{self.root}/staging/{table}/{batch_id}"
 
+    def applied_path(self, table: str) -> str:
+        return f"{self.root}/applied/{table}"
+
     def audit_path(self) -> str:
         return f"{self.root}/audit/load_audit"
 
