@@ -29,7 +29,7 @@ from lakeloom.llm.tables import written
 #: Nodes that are joined to one.
 WIDTH = 3
 #: Levels of a block: a task holds ``WIDTH ** BLOCK_LEVELS`` leaves at a time.
-BLOCK_LEVELS = 9
+BLOCK_LEVELS = 7
 _DIGEST = 32
 
 
