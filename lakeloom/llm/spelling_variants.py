@@ -94,7 +94,7 @@ def _edges(paths: DataFrame, above: int, below: int) -> DataFrame:
 
 
 #: States behind an edge: its label is read as it is, or with one letter changed, added or missing.
-_MOVES = """filter(array(
+_MOVES = """inline(array(
     if(substring(path, place + 1, length(label)) = label,
        named_struct('place', place + length(label), 'edits', edits), null),
     if(edits = 0 and place + length(label) <= length(path)
@@ -106,8 +106,10 @@ _MOVES = """filter(array(
     if(edits = 0 and place + length(label) - 1 <= length(path)
          and levenshtein(substring(path, place + 1, length(label) - 1), label, 1) = 1,
        named_struct('place', place + length(label) - 1, 'edits', 1), null)
-), move -> move is not null and (move.edits = 0 or if(
-    move.place = length(path), ends, shiftright(follow, ascii(substring(path, move.place + 1, 1)) % 64) & 1 = 1)))"""
+))"""
+#: Whether a state behind an edge can go on: without an edit left, its next letter must follow.
+_OPEN = """place is not null and (edits = 0 or if(
+    place = length(path), ends, shiftright(follow, ascii(substring(path, place + 1, 1)) % 64) & 1 = 1))"""
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -129,10 +131,12 @@ def near_words(words: DataFrame) -> DataFrame:
         )
         if moved is not None:
             frontier = frontier.union(moved.where("place < length(path) or edits = 0"))
-        steps = frontier.join(_edges(paths, above, below), "node").select(
-            "way", "path", F.expr(f"inline({_MOVES})"), F.col("child").alias("node")
+        edges = _edges(paths, above, below).withColumnRenamed("node", "parent")
+        next_letter = F.expr("edits = 0 or substring(path, place + 1, 1) = substring(label, 1, 1)")
+        steps = frontier.join(edges, (F.col("node") == F.col("parent")) & next_letter).select(
+            "way", "path", F.expr(_MOVES), F.col("child").alias("node"), "follow", "ends"
         )
-        moved = written(steps, "trie-frontier")
+        moved = written(steps.where(_OPEN).drop("follow", "ends"), "trie-frontier")
         ended = moved.where("place = length(path) and edits = 1").select("way", "path", "node")
         found = ended if found is None else found.union(ended)
     if found is None:
