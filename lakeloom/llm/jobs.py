@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import (
@@ -19,6 +19,7 @@ from lakeloom.llm import (
     nearest_vectors,
     page_text,
     passage_quality,
+    personal_data,
     phrase_index,
     repeated_text,
     simhash,
@@ -114,3 +115,24 @@ def find_license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page, and its length."""
     return page_text.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _listed(spans: str) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    named = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(named, ",")
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """How many addresses and numbers every document holds, and where."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(_listed("plain").cast("binary"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
