@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from lakeloom.workspace import new_lake_root
 
 #: Most bytes of text that one task holds in working arrays at a time.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 
 def written(df: DataFrame, label: str) -> DataFrame:
