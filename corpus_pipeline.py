@@ -35,9 +35,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that another one holds; each passage stays in one place."""
-    cut = repeated_text.remove_repeats(docs, PASSAGE_BYTES, keep_one=True, whole_characters=True)
+    # The other columns travel as one, so none can clash with those that the cut adds.
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    packed = docs.select("doc_id", "text", others)
+    cut = repeated_text.remove_repeats(packed, PASSAGE_BYTES, keep_one=True, whole_characters=True)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return cut.select(*(new.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
