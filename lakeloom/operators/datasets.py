@@ -36,6 +36,8 @@ class DatasetSpec:
     reject_reason: str
     typer: Callable[[DataFrame], DataFrame]
     parents: tuple[tuple[str, str, str], ...] = ()
+    # Columns by which tables made from this one group its rows.
+    groups: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -212,6 +214,7 @@ ORDER_ITEMS = DatasetSpec(
     # (foreign key column, parent dataset, rule name when the parent is missing),
     # checked in this order: a line missing both is attributed to the first.
     parents=(("product_id", "products", "missing_product"), ("order_id", "orders", "missing_order")),
+    groups=("user_id", "product_id"),
 )
 
 DATASETS: dict[str, DatasetSpec] = {s.name: s for s in (PRODUCTS, ORDERS, ORDER_ITEMS)}

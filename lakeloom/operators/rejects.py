@@ -22,7 +22,9 @@ def write_rejects(rejects: DataFrame, folder: str, batch_id: str) -> bool:
     """Write one batch's rejects; returns False (and writes nothing) when there are none."""
     if rejects.isEmpty():
         return False
-    rejects.write.mode("overwrite").json(f"{folder}/batch_id={batch_id}")
+    # The default format drops microseconds, by which files are told apart.
+    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    rejects.write.mode("overwrite").options(**options).json(f"{folder}/batch_id={batch_id}")
     return True
 
 

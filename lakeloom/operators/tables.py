@@ -5,7 +5,9 @@ registered in the session catalog. An upsert replaces matched keys, inserts new
 ones and keeps the rest, rewriting only the partitions it touches:
 
 * touched partitions are those the source writes into plus those where the
-  matched keys live now, found with a key-only scan of the table;
+  matched keys live now, found with a scan of few columns of the table;
+* what the replaced rows held in the columns that other tables group by is kept
+  with the merge, so that those tables can follow (``changed_groups``);
 * the new content of the touched partitions is staged in a folder of this
   run, which cuts the lineage between reading and overwriting the table;
 * the staged partitions replace the table's with a dynamic partition
@@ -20,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow.fs as pafs
@@ -30,12 +33,21 @@ from pyspark.sql.types import DateType, StructType
 
 @dataclass(frozen=True)
 class TableDef:
-    """A curated table: name, full schema DDL (partition column included), key, partition."""
+    """A curated table: name, full schema DDL (partition column included), key, partition.
+
+    The key is one column or several. ``groups`` are columns by which other tables group
+    the rows of this one.
+    """
 
     name: str
     ddl: str
-    key: str
+    key: str | tuple[str, ...]
     partition: str
+    groups: tuple[str, ...] = ()
+
+    @property
+    def keys(self) -> list[str]:
+        return [self.key] if isinstance(self.key, str) else list(self.key)
 
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
@@ -77,7 +89,7 @@ def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(_plain_path(path) if path.startswith("file:") else path)
 
 
-def _exists(path: str) -> bool:
+def path_exists(path: str) -> bool:
     store, name = _file_system(path)
     return store.get_file_info(name).type != pafs.FileType.NotFound
 
@@ -89,20 +101,32 @@ def open_staging(staging: str) -> tuple[str, bool]:
     table's is taken up again: the table may have lost rows that only it holds.
     """
     attempt = 0
-    while _exists(folder := f"{staging}/{attempt}"):
-        if _exists(f"{folder}/rows/_SUCCESS") and not _exists(f"{folder}/applied"):
+    while path_exists(folder := f"{staging}/{attempt}"):
+        if path_exists(f"{folder}/rows/_SUCCESS") and not path_exists(f"{folder}/applied"):
             return folder, True
         attempt += 1
     return folder, False
 
 
-def close_staging(folder: str) -> None:
-    """Note that the partitions of a staging folder are in the table."""
+def note(folder: str, event: str) -> None:
+    """Leave an empty file that says how far the work in ``folder`` has come."""
     store, name = _file_system(folder)
-    with store.open_output_stream(f"{name}/applied") as file:
+    store.create_dir(name, recursive=True)
+    with store.open_output_stream(f"{name}/{event}") as file:
         file.write(b"")
 
 
+def finished_step(spark: SparkSession, folder: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that an earlier attempt of this step has stored, or else ``make()``, stored."""
+    attempt = 0
+    while path_exists(path := f"{folder}/{attempt}"):
+        if path_exists(f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+        attempt += 1
+    make().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def sql_literal(value: object) -> str:
     """A Spark SQL literal for a partition value (NULL, DATE or string)."""
     if value is None:
@@ -163,9 +187,21 @@ def write_partitioned(df: DataFrame, table: TableDef, path: str, mode: str = "er
     )
 
 
-def create_table(spark: SparkSession, df: DataFrame, table: TableDef, path: str, qualified: str) -> None:
-    """First load: write the table and register it."""
-    write_partitioned(df, table, path)
+def create_table(
+    spark: SparkSession, df: DataFrame, table: TableDef, path: str, qualified: str, staging: str
+) -> None:
+    """First load: write the table and register it.
+
+    A table that an attempt with the same ``staging`` left half-written is repaired: its
+    partitions are written anew. Any other files at ``path`` are an error.
+    """
+    if path_exists(f"{staging}/creating"):
+        rows = df.select(*table.columns).hint("rebalance", table.partition).write.mode("overwrite")
+        rows.option("partitionOverwriteMode", "dynamic").partitionBy(table.partition).parquet(path)
+    else:
+        if not path_exists(path):
+            note(staging, "creating")
+        write_partitioned(df, table, path)
     register_table(spark, qualified, table, path)
 
 
@@ -187,13 +223,15 @@ def upsert(
     path: str,
     qualified: str,
     staging: str,
+    removed: DataFrame | None = None,
 ) -> MergeReport:
     """Merge ``source`` (one row per key) into the registered table by key.
 
+    Rows with a key in ``removed`` leave the table, unless ``source`` has the key too.
     The new content of touched partitions is complete in ``staging`` before any of
     the table is replaced, so a merge that stops midway is finished by its retry.
     """
-    key, part = table.key, table.partition
+    keys, part = table.keys, table.partition
     folder, resumed = open_staging(staging)
     if resumed:
         _replace_partitions(spark, table, path, qualified, folder)
@@ -202,14 +240,18 @@ def upsert(
     # Written once: the key checks, the merge and the counts below all read it.
     source.select(*table.columns).write.parquet(f"{folder}/source")
     source = spark.read.schema(table.schema()).parquet(f"{folder}/source")
-    src_keys = source.select(key)
+    src_keys = source.select(*keys)
+    if removed is not None:
+        src_keys = src_keys.union(removed.select(*keys)).distinct()
 
-    matched = target.select(key, part).join(src_keys, on=key, how="left_semi")
+    noted = list(dict.fromkeys([*keys, part, *table.groups]))
+    target.select(*noted).join(src_keys, on=keys, how="left_semi").write.parquet(f"{folder}/replaced")
+    matched = spark.read.parquet(f"{folder}/replaced")
     touched_df = source.select(part).union(matched.select(part)).distinct()
     touched = [r[0] for r in touched_df.collect()]
     matched_keys = matched.count()
 
-    kept = target.filter(in_values(F.col(part), touched)).join(src_keys, on=key, how="left_anti")
+    kept = target.filter(in_values(F.col(part), touched)).join(src_keys, on=keys, how="left_anti")
     touched_df.write.parquet(f"{folder}/touched")
     write_partitioned(kept.unionByName(source), table, f"{folder}/rows")
     emptied = _replace_partitions(spark, table, path, qualified, folder)
@@ -222,6 +264,19 @@ def upsert(
     )
 
 
+def changed_groups(spark: SparkSession, table: TableDef, staging: str) -> DataFrame | None:
+    """The ``groups`` that rows left or joined in the merges of ``staging``; None without merges."""
+    attempt, parts = 0, []
+    while path_exists(folder := f"{staging}/{attempt}"):
+        if path_exists(f"{folder}/applied"):
+            parts += [f"{folder}/source", f"{folder}/replaced"]
+        attempt += 1
+    if not parts:
+        return None
+    fields = [f for f in table.schema().fields if f.name in table.groups]
+    return spark.read.schema(StructType(fields)).parquet(*parts).select(*table.groups).distinct()
+
+
 def _replace_partitions(spark: SparkSession, table: TableDef, path: str, qualified: str, folder: str) -> list:
     """Put staged partitions in the place of the table's; return those left empty."""
     part = table.partition
@@ -238,7 +293,7 @@ def _replace_partitions(spark: SparkSession, table: TableDef, path: str, qualifi
     for value in emptied:
         _clear_partition(spark, qualified, table, value)
     register_table(spark, qualified, table, path)
-    close_staging(folder)
+    note(folder, "applied")
     return emptied
 
 

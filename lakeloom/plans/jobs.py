@@ -31,7 +31,7 @@ from lakeloom.plans import reports
 from lakeloom.plans.loading import (
     curated_table,
     load_all,
-    load_dataset,
+    read_audit,
     table_def,
 )
 from lakeloom.sources.raw import read_all_raw, read_catalog, read_listing, read_raw
@@ -402,7 +402,7 @@ def curated_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     lake, run = _load(spark, folder, "curated_integrity_audit", LOAD_ORDER)
     audit = {
         r["dataset"]: r
-        for r in spark.read.parquet(lake.audit_path()).filter(F.col("batch_id") == run.batch_id).collect()
+        for r in read_audit(spark, lake).filter(F.col("batch_id") == run.batch_id).collect()
     }
     rows = []
     for name in LOAD_ORDER:

@@ -38,6 +38,7 @@ def table_def(spec: DatasetSpec) -> tables.TableDef:
         ddl=f"{spec.ddl}, `{INGESTION_TIMESTAMP}` timestamp",
         key=spec.key,
         partition=spec.partition,
+        groups=spec.groups,
     )
 
 
@@ -51,13 +52,14 @@ class PreparedBatch:
     accepted: DataFrame  # valid rows whose parents exist, repeats kept
     survivors: DataFrame  # one row per key: the latest arrival's row
     parent_keys: dict[str, DataFrame] | None = None  # parent key sets checked against
+    held: DataFrame | None = None  # what keeps the parts above from being computed again
 
     def invalid(self) -> DataFrame:
         return self.tagged.filter(~F.col(IS_VALID))
 
     def rejects(self, run: RunInfo) -> DataFrame:
         """Rows to quarantine: every invalid row, then every distinct orphan."""
-        cols = self.spec.column_names
+        cols = [*self.spec.column_names, *ARRIVAL_COLUMNS]
         invalid = self.invalid().select(*cols, FAILED_RULES)
         rows = invalid.unionByName(self.orphans.select(*cols, FAILED_RULES))
         return rows.withColumns(
@@ -74,12 +76,14 @@ def prepare_batch(
     parent_keys: dict[str, DataFrame] | None = None,
     orphans_per_arrival: bool = False,
     materialize: bool = False,
+    hold: bool = False,
 ) -> PreparedBatch:
     """Declare the load of one batch of raw cells.
 
     With ``materialize`` the typed and tagged rows are checkpointed once to
     the shared checkpoint directory, so reports that use them in several
-    branches type every cell once and a lost executor does not retype them.
+    branches type every cell once and a lost executor does not retype them. With
+    ``hold`` they are cached instead, after the search for their parents.
 
     ``parent_keys`` maps a parent dataset name to the key set of its curated
     table, as it stands after the parents were loaded. Identical orphaned rows
@@ -92,29 +96,43 @@ def prepare_batch(
     tagged = tag_rules(typed, spec)
     if materialize:
         tagged = tagged.checkpoint(eager=True)
-    valid = tagged.filter(F.col(IS_VALID)).drop(FAILED_RULES, IS_VALID)
+    held = None
     cols = spec.column_names
-
     if spec.parents:
         keys = parent_keys or {}
         checks = [(fk, keys[parent], rule) for fk, parent, rule in spec.parents]
-        flagged = integrity.flag_missing_parents(valid, checks)
+        checked = tagged if hold else tagged.filter(F.col(IS_VALID))
+        flagged = integrity.flag_missing_parents(checked, checks)
+        if hold:
+            held = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+            tagged = held.drop(integrity.MISSING_RULE)
+            flagged = held.filter(F.col(IS_VALID))
         miss = F.col(integrity.MISSING_RULE)
         per = list(ARRIVAL_COLUMNS) if orphans_per_arrival else []
+        # Equal orphans of several files count once, as rows of the last of them.
+        last = F.max(F.struct(*[F.col(c).alias(f"_{c}") for c in reversed(ARRIVAL_COLUMNS)])).alias("_last")
         orphans = (
             flagged.filter(miss.isNotNull())
-            .select(*cols, *per, miss.alias("_rule"))
-            .distinct()
-            .select(*cols, F.array(F.col("_rule")).alias(FAILED_RULES))
+            .groupBy(*cols, *per, miss.alias("_rule"))
+            .agg(last)
+            .select(*cols, F.array("_rule").alias(FAILED_RULES), *[F.col(f"_last._{c}").alias(c) for c in ARRIVAL_COLUMNS])
         )
-        accepted = flagged.filter(miss.isNull()).drop(integrity.MISSING_RULE)
+        accepted = flagged.filter(miss.isNull()).drop(integrity.MISSING_RULE, FAILED_RULES, IS_VALID)
     else:
-        orphans = valid.limit(0).select(*cols, F.array().cast("array<string>").alias(FAILED_RULES))
-        accepted = valid
+        if hold:
+            held = tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+        accepted = tagged.filter(F.col(IS_VALID)).drop(FAILED_RULES, IS_VALID)
+        orphans = accepted.limit(0).select(*cols, F.array().cast("array<string>").alias(FAILED_RULES), *ARRIVAL_COLUMNS)
 
     best = survivors.latest_per_key(accepted, spec.key, cols)
     return PreparedBatch(
-        spec=spec, tagged=tagged, orphans=orphans, accepted=accepted, survivors=best, parent_keys=parent_keys
+        spec=spec,
+        tagged=tagged,
+        orphans=orphans,
+        accepted=accepted,
+        survivors=best,
+        parent_keys=parent_keys,
+        held=held,
     )
 
 
@@ -129,6 +147,7 @@ class LoadReport:
     table_rows_after: int
     touched: tuple = ()
     emptied: tuple = ()
+    files: int | None = None
 
     @property
     def duplicate_rows(self) -> int:
@@ -150,9 +169,9 @@ def load_dataset(
     spec: DatasetSpec,
     lake: LakeLayout,
     run: RunInfo,
-    audit: bool = True,
     orphans_per_arrival: bool = False,
     keep_arrivals: bool = False,
+    files: int | None = None,
 ) -> LoadReport:
     """Load one batch of raw cells of a dataset into its curated table.
 
@@ -160,21 +179,20 @@ def load_dataset(
     curated parent tables. The table commits on its own; a later failure does
     not undo it. With ``keep_arrivals`` the arrival of each key's row is kept beside the
     table, and a row from an earlier file never replaces one from a later file.
+
+    A load that has ended is in the load audit under its batch id and is not repeated;
+    one that broke off is, and leaves the tables as if it had not. ``files`` is noted there.
     """
+    tdef, path, qualified = table_def(spec), lake.table_path(spec.name), lake.qualified(spec.name)
+    loaded_before = tables.path_exists(f"{lake.audit_path()}/{spec.name}")
+    if loaded_before and not tables.table_exists(spark, qualified, path):
+        tables.register_table(spark, qualified, tdef, path)  # a new session's catalog may be empty
+    if finished := finished_load(spark, lake, spec.name, run.batch_id):
+        return finished
     parents = parent_key_sets(spark, lake, spec) if spec.parents else None
-    prepared = prepare_batch(raw, spec, parents, orphans_per_arrival)
-    tagged = prepared.tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    # Few rows behind a join with whole tables: tested, written and counted below.
-    orphans = prepared.orphans.persist(StorageLevel.MEMORY_AND_DISK)
-    prepared = PreparedBatch(
-        spec=spec,
-        tagged=tagged,
-        orphans=orphans,
-        accepted=prepared.accepted,
-        survivors=prepared.survivors,
-    )
+    prepared = prepare_batch(raw, spec, parents, orphans_per_arrival, hold=True)
     try:
-        counts = tagged.agg(
+        counts = prepared.tagged.agg(
             F.count(F.lit(1)).alias("read"), F.count_if(~F.col(IS_VALID)).alias("invalid")
         ).first()
         reject_rows = prepared.rejects(run)
@@ -187,23 +205,18 @@ def load_dataset(
             latest.select(spec.key, *ARRIVAL_COLUMNS).write.mode("overwrite").parquet(f"{applied}/batch={run.batch_id}")
             prepared.survivors = survivors.not_superseded(latest, spec.key, spark.read.parquet(applied))
 
-        tdef = table_def(spec)
-        qualified = lake.qualified(spec.name)
-        path = lake.table_path(spec.name)
         curated = prepared.curated(run)
+        staging = lake.staging_path(spec.name, run.batch_id)
         if tables.table_exists(spark, qualified, path):
-            merge = tables.upsert(
-                spark, curated, tdef, path, qualified, lake.staging_path(spec.name, run.batch_id)
-            )
+            merge = tables.upsert(spark, curated, tdef, path, qualified, staging)
         else:
-            tables.create_table(spark, curated, tdef, path, qualified)
+            tables.create_table(spark, curated, tdef, path, qualified, staging)
             written = spark.table(qualified)
             n = written.count()
             touched = tuple(r[0] for r in written.select(tdef.partition).distinct().collect())
             merge = tables.MergeReport(n, 0, touched, (), n)
     finally:
-        orphans.unpersist()
-        tagged.unpersist()
+        prepared.held.unpersist()
 
     report = LoadReport(
         dataset=spec.name,
@@ -215,6 +228,7 @@ def load_dataset(
         table_rows_after=merge.table_rows_after,
         touched=merge.touched,
         emptied=merge.emptied,
+        files=files,
     )
     log.info(
         "%s: read=%d rejected=%d written=%d duplicates=%d",
@@ -224,24 +238,47 @@ def load_dataset(
         report.written_rows,
         report.duplicate_rows,
     )
-    if audit:
-        append_audit(spark, lake, run, [report])
+    append_audit(spark, lake, run, report)
     return report
 
 
 AUDIT_DDL = (
-    "dataset string, batch_id string, read_rows bigint, rejected_rows bigint, "
-    "duplicate_rows bigint, written_rows bigint, committed_at timestamp"
+    "dataset string, batch_id string, read_rows bigint, rejected_rows bigint, duplicate_rows bigint, "
+    "written_rows bigint, matched_keys bigint, table_rows_after bigint, files bigint, committed_at timestamp"
 )
 
 
-def append_audit(spark: SparkSession, lake: LakeLayout, run: RunInfo, reports: list[LoadReport]) -> None:
-    """Append per-dataset counts of a run to the load audit table."""
-    rows = [
-        (r.dataset, run.batch_id, r.read_rows, r.rejected_rows, r.duplicate_rows, r.written_rows, run.run_at)
-        for r in reports
-    ]
-    spark.createDataFrame(rows, AUDIT_DDL).write.mode("append").parquet(lake.audit_path())
+def append_audit(spark: SparkSession, lake: LakeLayout, run: RunInfo, report: LoadReport) -> None:
+    """Append the counts of a load to the load audit: one entry for each dataset and batch."""
+    row = (
+        report.dataset, run.batch_id, report.read_rows, report.rejected_rows, report.duplicate_rows,
+        report.written_rows, report.matched_keys, report.table_rows_after, report.files, run.run_at,
+    )
+    entry = spark.createDataFrame([row], AUDIT_DDL).coalesce(1)
+    entry.write.mode("overwrite").parquet(f"{lake.audit_path()}/{report.dataset}/{run.batch_id}")
+
+
+def read_audit(spark: SparkSession, lake: LakeLayout) -> DataFrame:
+    """All entries of the load audit."""
+    return spark.read.schema(AUDIT_DDL).option("recursiveFileLookup", "true").parquet(lake.audit_path())
+
+
+def finished_load(spark: SparkSession, lake: LakeLayout, dataset: str, batch_id: str) -> LoadReport | None:
+    """The counts of a load that has ended under this batch id, if any."""
+    entry = f"{lake.audit_path()}/{dataset}/{batch_id}"
+    if not tables.path_exists(f"{entry}/_SUCCESS"):
+        return None
+    row = spark.read.schema(AUDIT_DDL).parquet(entry).first()
+    return LoadReport(
+        dataset=dataset,
+        read_rows=row["read_rows"],
+        rejected_rows=row["rejected_rows"],
+        written_rows=row["written_rows"],
+        source_keys=row["written_rows"],
+        matched_keys=row["matched_keys"],
+        table_rows_after=row["table_rows_after"],
+        files=row["files"],
+    )
 
 
 def load_all(
@@ -250,11 +287,12 @@ def load_all(
     lake: LakeLayout,
     run: RunInfo,
     datasets: tuple[str, ...] = ("products", "orders", "order_items"),
+    keep_arrivals: bool = False,
 ) -> dict[str, LoadReport]:
     """Load datasets parents first, stopping at the first failure."""
     reports = {}
     for name in datasets:
-        reports[name] = load_dataset(spark, raws[name], DATASETS[name], lake, run)
+        reports[name] = load_dataset(spark, raws[name], DATASETS[name], lake, run, keep_arrivals=keep_arrivals)
     return reports
 
 
