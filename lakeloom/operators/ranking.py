@@ -7,7 +7,6 @@ per-partition counts (one row per partition) meet in a single place.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +14,15 @@ from pyspark.sql import functions as F
 def global_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name``: 1 for the first row in ``order``, n for the last.
 
-    ``order`` must be a total order (no ties) for the result to be unique.
+    ``order`` must be a total order (no ties) for the result to be unique. Needs a
+    checkpoint folder.
     """
     ordered = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        # Stored, not cached: a later call over the same, grown files must not find these rows.
+        .checkpoint()
     )
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the row's index within the partition in the lower 33.

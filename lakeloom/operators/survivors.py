@@ -33,13 +33,22 @@ def latest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return best.select(*[F.col("_row")[c].alias(c) for c in columns])
 
 
+def _with_applied(latest: DataFrame, key: str, applied: DataFrame) -> DataFrame:
+    newest = applied.groupBy(key).agg(F.max(F.struct(FILE_MODIFIED_AT, SOURCE_FILE)).alias("_applied"))
+    return latest.join(newest, on=key, how="left")
+
+
 def not_superseded(latest: DataFrame, key: str, applied: DataFrame) -> DataFrame:
     """Rows of ``latest`` whose key has no later arrival in ``applied``.
 
     Both hold the key and the arrival columns. This keeps the order of files when they
     are applied in several batches, whatever their limits.
     """
-    arrival = F.struct(FILE_MODIFIED_AT, SOURCE_FILE)
-    newest = applied.groupBy(key).agg(F.max(arrival).alias("_applied"))
-    kept = latest.join(newest, on=key, how="left").where(F.col("_applied").isNull() | (arrival >= F.col("_applied")))
-    return kept.drop("_applied", *ARRIVAL_COLUMNS)
+    current = F.col("_applied").isNull() | (F.struct(FILE_MODIFIED_AT, SOURCE_FILE) >= F.col("_applied"))
+    return _with_applied(latest, key, applied).where(current).drop("_applied", *ARRIVAL_COLUMNS)
+
+
+def newer_than(latest: DataFrame, key: str, applied: DataFrame) -> DataFrame:
+    """Rows of ``latest``, with their arrival, whose key has none so late in ``applied``."""
+    newer = F.col("_applied").isNull() | (F.struct(FILE_MODIFIED_AT, SOURCE_FILE) > F.col("_applied"))
+    return _with_applied(latest, key, applied).where(newer).drop("_applied")

@@ -27,7 +27,7 @@ from lakeloom.operators.datasets import (
     type_cells,
 )
 from lakeloom.operators.validation import FAILED_RULES, IS_VALID, tag_rules
-from lakeloom.plans import reports
+from lakeloom.plans import history, recovery, reports
 from lakeloom.plans.loading import (
     curated_table,
     load_all,
@@ -35,6 +35,7 @@ from lakeloom.plans.loading import (
     table_def,
 )
 from lakeloom.sources.raw import read_all_raw, read_catalog, read_listing, read_raw
+from lakeloom.streaming import revenue
 from lakeloom.workspace import LakeLayout, RunInfo, instant, new_lake_root, utc_datetime
 
 # Clock of the health and lifecycle reports over the published lake.
@@ -475,6 +476,32 @@ def upsert_later_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the earlier batch and build the purchase history, then merge the later one into both."""
+    lake = _lake(spark, "customer_product_history")
+    for raws in _batches(spark, folder):
+        run = RunInfo()
+        load_all(spark, raws, lake, run)
+        found = history.update_history(spark, lake, run.batch_id)
+    return found
+
+
+def stream_daily_revenue_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the raw orders as a stream and return the daily revenue after each order file."""
+    schema = read_raw(spark, folder, "orders").schema
+    # A pattern, as the table may be one file or a folder of them.
+    stream = spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(f"{folder}/raw_orders.parquet*")
+    return revenue.revenue_by_arrival(spark, stream, new_lake_root(spark, "revenue_by_arrival"))
+
+
+def recover_orphaned_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both batches, then the quarantined order lines whose product or order came later."""
+    lake = _lake(spark, "recover_orphaned_items")
+    for raws in _batches(spark, folder):
+        load_all(spark, raws, lake, RunInfo(), keep_arrivals=True)
+    return recovery.recover_items(spark, lake, RunInfo())
+
+
 def register_tables(spark: SparkSession, folder: str, published_root: str = PUBLISHED_ROOT) -> DataFrame:
     """Register the three curated tables and show the production database's entries.
 
