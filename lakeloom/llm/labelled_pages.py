@@ -12,6 +12,7 @@ LONG = (
     "Nobody in the village could remember such a spring, although the older people spoke of one like it. "
     "They carried the hay to the upper barn, counted the sheep twice, and waited for the rain to end."
 )
+ITEMS = ("<li>two eggs</li>", "<tr><td>Ann</td><td>12</td></tr>", "<li><a href=/d>A good book</a></li>")
 MID = "She closed the gate behind her, and the dogs went quiet."
 SHORT = "More about this"
 LINKS = "<ul><li><a href=/a>Home</a></li><li><a href=/b>World</a></li><li><a href=/c>About us</a></li></ul>"
@@ -68,10 +69,18 @@ TEXTS = [
     "<p>{mid}</p><figure><figcaption>{short}</figcaption></figure><p>{long}</p><div main=no class='share social'><a href=/f>Share</a></div>",
     "{mid}<p>{long}</p><pre>{mid}</pre><ol><li>{mid}</li><li>{long}</li></ol><div>{mid}</div><dl><dt>{short}</dt><dd>{mid}</dd></dl>",
     "<div><p>{long}</p><p>{mid}</p></div><div main=no class='ad promo'><p>{mid}</p></div><div>{long}</div>",
+    # Recipes, lists of results or links, short news and code.
+    f"<h1>{{short}}</h1><ul>{ITEMS[0] * 9}</ul><p>{{long}}</p>",
+    f"<ul>{ITEMS[0] * 7}</ul><p>{{mid}}</p>",
+    f"<h1>{{short}}</h1><table>{ITEMS[1] * 8}</table><p>{{mid}}</p>",
+    f"<h1>{{short}}</h1><p>{{mid}}</p><ul>{ITEMS[2] * 6}</ul>",
+    "<p>{mid} <a href=/e>{mid}</a></p><p>Then <a href=/f>{short}</a> came.</p>",
+    "<p>See <a href=/g>the report</a> of May.</p><p>{mid}</p>",
+    "<h1>{short}</h1><p>{mid}</p><pre>{short}</pre><pre>f(1)</pre><p>{short}.</p>",
 ]
 
 
-def labelled_pages(count: int = 286) -> list[str]:
+def labelled_pages(count: int = 572) -> list[str]:
     """``count`` pages; each part takes its turn in each place."""
     pages = []
     for number in range(count):

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import itertools
 import os
 import random
 import re
@@ -261,3 +262,32 @@ def test_languages_by_cross_parsing(spark):
     got = {r["doc_id"]: r["language"] for r in found.collect()}
     assert all(got[i] == "ab"[i % 2] for i in range(20, 40)) and got[90] == got[91] == "und" and got[92] == "b"
     assert {r["language"] for r in language.identify_languages(docs, ()).collect()} == {"und"}
+
+
+def test_articles_of_many_short_parts_stay_whole():
+    words = "It was a long day, and nobody wanted to go home."
+    menu = "<nav><ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li></ul></nav>"
+    items = ["200 g flour", "2 eggs", "salt", "a little oil", "50 g sugar", "one lemon", "butter", "milk"]
+    listed = "".join(f"<li>{item}</li>" for item in items)
+    model = page_text.page_model()
+    for page, main in [
+        (f"<div class=content><h1>Pancakes</h1><ul>{listed}</ul><p>{words * 4}</p></div>", ["Pancakes", *items, words * 4]),
+        (f"<article><ul>{listed}</ul><p>{words}</p></article>", [*items, words]),
+        ("<article><p>See <a href=/a>the report</a>.</p><p>Then <a href=/b>one</a> came.</p></article>", ["See the report.", "Then one came."]),
+        (f"<article><p>{words}</p><p title=it's>One's own.</p><p data-x='>'>{words}</p></article>", [words, "One's own.", words]),
+    ]:
+        assert model.main_text(f"<html><body>{menu}{page}<footer>© Us</footer></body></html>") == "\n\n".join(main)
+
+
+def test_marginals_are_those_of_all_labellings():
+    model = page_text.page_model()
+    nodes = page_text.parse("<div class=menu><p>Home</p></div><article><p>One, two.</p><ul><li>three</li></ul></article>")
+    totals = np.zeros((len(nodes), 2))
+    for labels in itertools.product((0, 1), repeat=len(nodes)):
+        chance = 1.0
+        for node, label in zip(nodes, labels):
+            if node.parent >= 0:
+                chance *= model._edge(node, nodes[node.parent])[labels[node.parent]][label]
+            chance *= model._odds(node, nodes[node.parent]) if label else 1
+        totals[range(len(nodes)), labels] += chance
+    assert np.allclose(model.marginals(nodes), totals[:, 1] / totals.sum(axis=1))
