@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from lakeloom.operators.datasets import (
     ORDER_ITEMS,
     ORDERS,
+    PRODUCTS,
     MissingColumnsError,
     require_columns,
     trim_headers,
@@ -30,11 +31,14 @@ def test_trimmed_headers_and_typing(spark):
     ]
 
 
-def test_required_columns(spark):
-    df = spark.createDataFrame([(1, "a")], "id bigint, name string")
-    with pytest.raises(MissingColumnsError, match="total_amount"):
-        require_columns(df, "orders", ("id", "total_amount", "date"))
-    require_columns(df, "x", ("id", "name"))
+def test_every_missing_column_is_named(spark):
+    # White space around a header does not matter, its case does.
+    cells = spark.createDataFrame([("7", "8", "Mug")], "` Product_ID` string, `department ` string, product_name string")
+    with pytest.raises(MissingColumnsError) as found:
+        type_cells(cells, PRODUCTS)
+    assert str(found.value) == "products is missing required columns: ['product_id', 'department_id']"
+    named = cells.toDF("product_id ", "department_id", "department").withColumn(" product_name", F.lit("Mug"))
+    require_columns(named, PRODUCTS.name, PRODUCTS.required)
 
 
 def _orders(spark, rows):
