@@ -11,6 +11,7 @@ a step is a few numpy operations over all pieces of a slice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -71,22 +72,41 @@ def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
 
 
 class Parser:
-    """Counts the phrases of texts against reference text of several languages."""
+    """Counts the phrases of texts against reference text of several languages.
+
+    Letters are symbols of one byte. Where the references have more letters than that,
+    as Chinese or Korean text has, the rarer ones are written as two symbols each, which
+    tells 15,876 letters apart.
+    """
 
     def __init__(self, references: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in references]
         points = [_points(text) for _, text in references]
         seen, times = np.unique(np.concatenate(points), return_counts=True) if points else (np.zeros(0, np.uint32),) * 2
         kept = _letters()[seen]
-        seen = seen[kept][np.argsort(-times[kept].astype(np.int64), kind="stable")][: 255 - FIRST_LETTER]
+        seen = seen[kept][np.argsort(-times[kept].astype(np.int64), kind="stable")]
+        room = 255 - FIRST_LETTER
+        # Symbols set apart for first halves of letters, and as many for second halves.
+        halves = min(room // 2, 1 + math.isqrt(len(seen) - room) + 1) if len(seen) > room else 0
+        alone, paired = np.split(seen, [room - 2 * halves])
+        paired = paired[: halves * halves]
         self.classes = np.where(_letters(), STRANGE, GAP).astype(np.uint8)
-        self.classes[seen] = np.arange(FIRST_LETTER, FIRST_LETTER + len(seen))
-        self.width = FIRST_LETTER + len(seen)
+        self.classes[alone] = np.arange(FIRST_LETTER, FIRST_LETTER + len(alone))
+        self.width = FIRST_LETTER + len(alone) + 2 * halves
+        self.second_halves = None
+        if halves:
+            first, second = np.divmod(np.arange(len(paired)), halves)
+            self.classes[paired] = FIRST_LETTER + len(alone) + first
+            self.second_halves = np.zeros(len(self.classes), np.uint8)
+            self.second_halves[paired] = FIRST_LETTER + len(alone) + halves + second
         self.tables = [self._table(self.clean(text)) for text in points]
 
     def clean(self, points: np.ndarray) -> np.ndarray:
         """Letter classes of a text; whatever lies between words is one gap."""
         classes = self.classes[points]
+        if self.second_halves is not None:
+            classes = np.stack([classes, self.second_halves[points]], axis=1).ravel()
+            classes = classes[classes != PAD]
         return classes[(classes != GAP) | np.append(classes[1:] != GAP, True)]
 
     def _table(self, text: np.ndarray) -> tuple[np.ndarray, int]:

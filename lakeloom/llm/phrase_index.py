@@ -35,6 +35,14 @@ _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 
+def _long_word(data: np.ndarray) -> np.ndarray:
+    """Hash of a word beyond the hash limit: that of its pieces' hashes."""
+    pieces = [data[at : at + LIMIT] for at in range(0, len(data), LIMIT)]
+    hashes = [SpanHashes(piece).spans(np.array([0]), np.array([len(piece)])) for piece in pieces]
+    joined = np.concatenate(hashes).view(np.uint8)
+    return SpanHashes(joined).spans(np.array([0]), np.array([len(joined)]))
+
+
 def words(data: bytes, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and first bytes of the words of lower-cased text; no word crosses an edge.
 
@@ -57,8 +65,9 @@ def words(data: bytes, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + LIMIT, side="right")))
         first, last = int(starts[at]), int(ends[to - 1])
         if last - first > LIMIT:
-            raise ValueError(f"a word has more than {LIMIT} bytes")
-        hashes.append(SpanHashes(values[first:last]).spans(starts[at:to] - first, ends[at:to] - first))
+            hashes.append(_long_word(values[first:last]))
+        else:
+            hashes.append(SpanHashes(values[first:last]).spans(starts[at:to] - first, ends[at:to] - first))
         at = to
     return np.concatenate(hashes), starts
 

@@ -291,3 +291,24 @@ def test_marginals_are_those_of_all_labellings():
             chance *= model._odds(node, nodes[node.parent]) if label else 1
         totals[range(len(nodes)), labels] += chance
     assert np.allclose(model.marginals(nodes), totals[:, 1] / totals.sum(axis=1))
+
+
+def test_words_of_any_length_are_told_apart():
+    long = b"x" * (phrase_index.LIMIT + 5)
+    text = b"one " + long + b" two " + long + b"y " + long
+    hashes, starts = phrase_index.words(text, np.array([len(text)]))
+    assert len(starts) == 5 and hashes[1] == hashes[4] and len(set(hashes.tolist())) == 4
+
+
+def test_every_letter_of_large_scripts_counts():
+    # Made-up text: two languages that use 3,000 and 2,500 characters of one script.
+    draw = random.Random(5)
+    scripts = {"a": range(0x4E00, 0x4E00 + 3000), "b": range(0x4E00 + 3000, 0x4E00 + 5500)}
+    texts = {name: "".join(chr(draw.choice(script)) for _ in range(20_000)) for name, script in scripts.items()}
+    parser = language.Parser(tuple(texts.items()))
+    symbols = {tuple(parser.clean(np.array([ord(c)], np.uint32)).tolist()) for text in texts.values() for c in set(text)}
+    assert len(symbols) == len(set("".join(texts.values())))
+    for number, script in enumerate(scripts.values()):
+        text = "".join(chr(draw.choice(script)) for _ in range(200))
+        counts = parser.phrases([parser.clean(np.frombuffer(text.encode("utf-32-le"), np.uint32))])[0]
+        assert counts.argmin() == number
