@@ -18,22 +18,38 @@ def reject_ddl(columns: list[tuple[str, str]]) -> str:
     return f"{cols}, failed_rules array<string>, reject_reason string, rejected_at timestamp"
 
 
+#: The default format drops microseconds, by which files are told apart.
+_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def write_rejects(rejects: DataFrame, folder: str, batch_id: str) -> bool:
     """Write one batch's rejects; returns False (and writes nothing) when there are none."""
     if rejects.isEmpty():
         return False
-    # The default format drops microseconds, by which files are told apart.
-    options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    rejects.write.mode("overwrite").options(**options).json(f"{folder}/batch_id={batch_id}")
+    rejects.write.mode("overwrite").options(**_OPTIONS).json(f"{folder}/batch_id={batch_id}")
     return True
 
 
+def replace_batches(rows: DataFrame, folder: str, batch_ids: list[str]) -> None:
+    """Put ``rows`` (with ``batch_id``) in the place of all rejects of ``batch_ids``.
+
+    ``rows`` must not be read from ``folder``.
+    """
+    present = {row[0] for row in rows.select("batch_id").distinct().collect()}
+    dynamic = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dynamic.options(**_OPTIONS).partitionBy("batch_id").json(folder)
+    for batch_id in batch_ids:
+        if batch_id not in present:
+            rows.limit(0).drop("batch_id").write.mode("overwrite").json(f"{folder}/batch_id={batch_id}")
+
+
 def read_rejects(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
-    """All batches of one table's rejects, typed by the declared schema."""
+    """All batches of one table's rejects, typed by the declared schema, which may name ``batch_id``."""
     schema = StructType.fromDDL(ddl)
     fields = [f.name for f in schema.fields]
     try:
-        df = spark.read.schema(StructType.fromDDL(ddl + ", batch_id string")).json(folder)
+        stored = schema if "batch_id" in fields else StructType.fromDDL(ddl + ", batch_id string")
+        df = spark.read.schema(stored).json(folder)
     except Exception as err:  # an empty quarantine has no folder yet
         if "PATH_NOT_FOUND" not in str(err):
             raise

@@ -27,7 +27,7 @@ from lakeloom.operators.datasets import (
     type_cells,
 )
 from lakeloom.operators.validation import FAILED_RULES, IS_VALID, tag_rules
-from lakeloom.plans import history, recovery, reports
+from lakeloom.plans import history, recovery, reports, versions, withdrawal
 from lakeloom.plans.loading import (
     curated_table,
     load_all,
@@ -47,6 +47,8 @@ LATER_BATCH_FROM = utc_datetime("2025-05-15 00:00:00")
 # Where the published curated tables live.
 PUBLISHED_ROOT = "s3://shop-lake-data-0417"
 PUBLISHED_DATABASE = "shop_lake"
+# Deliveries written in this time were faulty.
+FAULTY_FROM, FAULTY_TO = utc_datetime("2025-05-15 00:00:00"), utc_datetime("2025-06-10 00:00:00")
 
 
 def _lake(spark: SparkSession, label: str) -> LakeLayout:
@@ -486,6 +488,27 @@ def customer_product_history(spark: SparkSession, folder: str) -> DataFrame:
     return found
 
 
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all three datasets and keep every version of each product, with the lines sold under it."""
+    lake, run = _load(spark, folder, "product_history", LOAD_ORDER)
+    found = versions.update_versions(spark, lake, read_raw(spark, folder, "products"), run.batch_id)
+    return versions.lines_per_version(found, curated_table(spark, lake, "order_items"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the orders and follow the customers of each first-order month through later months."""
+    return reports.customer_retention(load_orders(spark, folder))
+
+
+def withdraw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all three datasets, then take the faulty deliveries back out; return the changed keys."""
+    lake, raws = _lake(spark, "withdraw_deliveries"), read_all_raw(spark, folder)
+    load_all(spark, raws, lake, RunInfo(), keep_arrivals=True)
+    written = F.col(FILE_MODIFIED_AT)
+    faulty = (written >= instant(FAULTY_FROM)) & (written < instant(FAULTY_TO))
+    return withdrawal.withdraw(spark, lake, raws, faulty, RunInfo())
+
+
 def stream_daily_revenue_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Read the raw orders as a stream and return the daily revenue after each order file."""
     schema = read_raw(spark, folder, "orders").schema

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeloom.operators import integrity, rejects, survivors, tables
 from lakeloom.operators.datasets import ARRIVAL_COLUMNS, ORDER_ITEMS
 from lakeloom.operators.validation import FAILED_RULES
-from lakeloom.plans.loading import INGESTION_TIMESTAMP, curated_table, parent_key_sets, table_def
+from lakeloom.plans.loading import INGESTION_TIMESTAMP, applied_folder, curated_table, parent_key_sets, table_def
 from lakeloom.workspace import LakeLayout, RunInfo
 
 
@@ -44,7 +44,7 @@ def recover_items(spark: SparkSession, lake: LakeLayout, run: RunInfo) -> DataFr
     flagged = integrity.flag_missing_parents(candidates, checks)
     complete = flagged.where(F.col(integrity.MISSING_RULE).isNull())
     latest = survivors.latest_per_key(complete, key, [*ORDER_ITEMS.column_names, *ARRIVAL_COLUMNS])
-    applied = lake.applied_path(ORDER_ITEMS.name)
+    applied = applied_folder(lake, ORDER_ITEMS.name)
     newer = tables.finished_step(
         spark, f"{staging}/newer", lambda: survivors.newer_than(latest, key, spark.read.parquet(applied))
     )

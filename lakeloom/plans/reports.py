@@ -9,7 +9,7 @@ and let Catalyst prune what they do not use.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators import integrity, ranking
@@ -74,6 +74,28 @@ def daily_revenue(curated_orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(curated_orders: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again in later months, and for how much.
+
+    Months are those of ``order_ts`` in UTC. Orders are summed by customer and month first, so
+    a customer with a large share of them is one row a month from there on.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("order_ts") / 86_400).cast("int"))
+    monthly = curated_orders.groupBy("user_id", F.trunc(day, "month").alias("month")).agg(
+        exact_sum("total_amount").alias("revenue")
+    )
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    later = F.months_between("month", "cohort_month").cast("int")
+    counted = (
+        monthly.withColumn("cohort_month", first)
+        .groupBy("cohort_month", later.alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("customers"), exact_sum("revenue").alias("revenue"))
+    )
+    # Every customer of a cohort ordered in its first month.
+    whole = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return counted.select("cohort_month", "months_later", "customers", (F.col("customers") / whole).alias("retention"), "revenue")
+
+
 def bought_together(items: DataFrame) -> DataFrame:
     """Pairs of products that share orders, and how much more often than chance.
 
