@@ -34,14 +34,14 @@ def latest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def _with_applied(latest: DataFrame, key: str, applied: DataFrame) -> DataFrame:
-    newest = applied.groupBy(key).agg(F.max(F.struct(FILE_MODIFIED_AT, SOURCE_FILE)).alias("_applied"))
+    newest = applied.select(key, F.struct(FILE_MODIFIED_AT, SOURCE_FILE).alias("_applied"))
     return latest.join(newest, on=key, how="left")
 
 
 def not_superseded(latest: DataFrame, key: str, applied: DataFrame) -> DataFrame:
     """Rows of ``latest`` whose key has no later arrival in ``applied``.
 
-    Both hold the key and the arrival columns. This keeps the order of files when they
+    Both hold the key and the arrival columns, one row per key. This keeps the order of files when they
     are applied in several batches, whatever their limits.
     """
     current = F.col("_applied").isNull() | (F.struct(FILE_MODIFIED_AT, SOURCE_FILE) >= F.col("_applied"))

@@ -85,12 +85,12 @@ def _plain_path(location: str) -> str:
     return re.sub(r"^file:/*", "/", location).rstrip("/")
 
 
-def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(_plain_path(path) if path.startswith("file:") else path)
 
 
 def path_exists(path: str) -> bool:
-    store, name = _file_system(path)
+    store, name = file_system(path)
     return store.get_file_info(name).type != pafs.FileType.NotFound
 
 
@@ -110,7 +110,7 @@ def open_staging(staging: str) -> tuple[str, bool]:
 
 def note(folder: str, event: str) -> None:
     """Leave an empty file that says how far the work in ``folder`` has come."""
-    store, name = _file_system(folder)
+    store, name = file_system(folder)
     store.create_dir(name, recursive=True)
     with store.open_output_stream(f"{name}/{event}") as file:
         file.write(b"")

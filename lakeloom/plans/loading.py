@@ -24,6 +24,7 @@ from lakeloom.operators.datasets import (
     type_cells,
 )
 from lakeloom.operators.validation import FAILED_RULES, IS_VALID, tag_rules
+from lakeloom.plans import arrival_state
 from lakeloom.workspace import LakeLayout, RunInfo
 
 log = logging.getLogger(__name__)
@@ -163,18 +164,6 @@ def parent_key_sets(spark: SparkSession, lake: LakeLayout, spec: DatasetSpec) ->
     return out
 
 
-def applied_folder(lake: LakeLayout, dataset: str, later: int = 0) -> str:
-    """Where loads with ``keep_arrivals`` note the arrival of each key's row.
-
-    A withdrawal of deliveries notes them anew in the next folder (``later=1``), which counts
-    once it is marked as complete.
-    """
-    number = 0
-    while tables.path_exists(f"{lake.applied_path(dataset)}/{number + 1}/_complete"):
-        number += 1
-    return f"{lake.applied_path(dataset)}/{number + later}"
-
-
 def load_dataset(
     spark: SparkSession,
     raw: DataFrame,
@@ -213,9 +202,9 @@ def load_dataset(
 
         if keep_arrivals:
             latest = survivors.latest_per_key(prepared.accepted, spec.key, [*spec.column_names, *ARRIVAL_COLUMNS])
-            applied = applied_folder(lake, spec.name)
-            latest.select(spec.key, *ARRIVAL_COLUMNS).write.mode("overwrite").parquet(f"{applied}/batch={run.batch_id}")
-            prepared.survivors = survivors.not_superseded(latest, spec.key, spark.read.parquet(applied))
+            noted = arrival_state.note_arrivals(spark, lake, spec, latest, run.batch_id)
+            known = arrival_state.known_arrivals(spark, lake, spec, of=noted)
+            prepared.survivors = survivors.not_superseded(latest, spec.key, known)
 
         curated = prepared.curated(run)
         staging = lake.staging_path(spec.name, run.batch_id)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lakeloom.operators import integrity, rejects, survivors, tables
 from lakeloom.operators.datasets import ARRIVAL_COLUMNS, ORDER_ITEMS
 from lakeloom.operators.validation import FAILED_RULES
-from lakeloom.plans.loading import INGESTION_TIMESTAMP, applied_folder, curated_table, parent_key_sets, table_def
+from lakeloom.plans.arrival_state import known_arrivals, note_arrivals
+from lakeloom.plans.loading import INGESTION_TIMESTAMP, curated_table, parent_key_sets, table_def
 from lakeloom.workspace import LakeLayout, RunInfo
 
 
@@ -44,13 +45,14 @@ def recover_items(spark: SparkSession, lake: LakeLayout, run: RunInfo) -> DataFr
     flagged = integrity.flag_missing_parents(candidates, checks)
     complete = flagged.where(F.col(integrity.MISSING_RULE).isNull())
     latest = survivors.latest_per_key(complete, key, [*ORDER_ITEMS.column_names, *ARRIVAL_COLUMNS])
-    applied = applied_folder(lake, ORDER_ITEMS.name)
     newer = tables.finished_step(
-        spark, f"{staging}/newer", lambda: survivors.newer_than(latest, key, spark.read.parquet(applied))
+        spark,
+        f"{staging}/newer",
+        lambda: survivors.newer_than(latest, key, known_arrivals(spark, lake, ORDER_ITEMS, of=latest)),
     )
     rows = newer.drop(*ARRIVAL_COLUMNS).withColumn(INGESTION_TIMESTAMP, run.stamp)
     tables.upsert(spark, rows, table_def(ORDER_ITEMS), path, qualified, staging)
-    newer.select(key, *ARRIVAL_COLUMNS).write.mode("overwrite").parquet(f"{applied}/batch={run.batch_id}")
+    note_arrivals(spark, lake, ORDER_ITEMS, newer, run.batch_id)
 
     ids = candidates.select(key).distinct()
     before = held.distinct().withColumn("_before", F.lit(True))
