@@ -70,7 +70,7 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of benchmark items, and of which."""
-    found = phrase_index.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    found = phrase_index.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), near=True)
     return found.select(
         "doc_id",
         "n_words",
@@ -78,6 +78,7 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         "contaminated",
+        F.size("near").cast("long").alias("n_near_items"),
     )
 
 

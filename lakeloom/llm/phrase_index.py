@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.byte_hashes import LIMIT, SpanHashes
+from lakeloom.llm.proximity import find_near
 from lakeloom.llm.tables import text_slices, written
 
 #: Consecutive words that make a test item recognisable.
@@ -241,7 +242,7 @@ def _item_blocks(items: DataFrame) -> Iterator[list[tuple[str | None, np.ndarray
         yield block
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, near: bool = False) -> DataFrame:
     """Which words of each document lie in a passage that a test item holds too.
 
     A passage is ``window`` consecutive words of an item, or a whole item that has
@@ -251,6 +252,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     found, as sorted strings) and ``contaminated``: at least one hit word in
     ``HIT_SHARE`` words. NULL and empty texts have no words and are clean; an item
     without words is never found, and one without id hits words but is not listed.
+    With ``near``, a column of this name lists the items of which a passage is at least
+    near some place of the document: all its words stand there close together, in any order.
 
     Test items are read in blocks, each with a search of the whole index; all that
     is held of the rest is a number for each distinct test word.
@@ -262,10 +265,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     index = written(build_index(docs, vocabulary), "positional-index")
     frequencies = term_frequencies(index, len(vocabulary))
     found = index.withColumns({"words": F.array().cast("array<int>"), "items": F.array().cast("array<string>")})
+    if near:
+        found = found.withColumn("near", F.array().cast("array<string>"))
     for block in _item_blocks(items):
         terms = [(item, np.searchsorted(vocabulary, hashes)) for item, hashes in block]
-        found = find_phrases(found, Phrases.of(terms, window), frequencies)
+        phrases = Phrases.of(terms, window)
+        found = find_phrases(found, phrases, frequencies)
+        if near:
+            found = find_near(found, phrases, frequencies)
     hits = F.size("words")
-    return found.select(
-        "doc_id", "n_words", "words", "items", ((hits > 0) & (F.lit(HIT_SHARE) * hits >= F.col("n_words"))).alias("contaminated")
-    )
+    contaminated = (hits > 0) & (F.lit(HIT_SHARE) * hits >= F.col("n_words"))
+    names = ["doc_id", "n_words", "words", "items"]
+    return found.select(*names, contaminated.alias("contaminated"), *(["near"] if near else []))
