@@ -27,7 +27,7 @@ from lakeloom.operators.datasets import (
     type_cells,
 )
 from lakeloom.operators.validation import FAILED_RULES, IS_VALID, tag_rules
-from lakeloom.plans import history, recovery, reports, versions, withdrawal
+from lakeloom.plans import history, recovery, reorders, reports, versions, withdrawal
 from lakeloom.plans.loading import (
     curated_table,
     load_all,
@@ -500,6 +500,13 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_retention(load_orders(spark, folder))
 
 
+def predict_reorders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all three datasets and predict what each customer's last order repeats."""
+    lake = _lake(spark, "predict_reorders")
+    load_all(spark, read_all_raw(spark, folder), lake, RunInfo())
+    return reorders.predict_reorders(curated_table(spark, lake, "orders"), curated_table(spark, lake, "order_items"))
+
+
 def withdraw_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Load all three datasets, then take the faulty deliveries back out; return the changed keys."""
     lake, raws = _lake(spark, "withdraw_deliveries"), read_all_raw(spark, folder)
