@@ -191,47 +191,33 @@ ARRIVAL = [SOURCE_FILE, FILE_MODIFIED_AT]
 
 
 def load_metrics(prepared: dict[str, PreparedBatch]) -> DataFrame:
-    """Per dataset and file arrival: rows read, rejected and keys kept."""
+    """Per dataset and file arrival: rows read, rejected and keys kept.
+
+    All counts of a dataset come from one pass over its rows.
+    """
     parts = []
     for name in LOAD_ORDER:
-        p = prepared[name]
-        spec = p.spec
-        read = p.tagged.groupBy(*ARRIVAL).agg(
-            F.count(F.lit(1)).alias("read_rows"), F.count_if(~F.col(IS_VALID)).alias("invalid_rows")
-        )
-        kept = p.accepted.groupBy(*ARRIVAL).agg(F.count_distinct(spec.key).alias("kept_keys"))
-        out = read.join(kept, ARRIVAL, "left")
-        rejected = F.col("invalid_rows")
+        p, spec = prepared[name], prepared[name].spec
+        rows, valid = p.tagged, F.col(IS_VALID)
+        kept, orphans = valid, F.lit(0)
         if spec.parents:
-            valid = p.tagged.filter(F.col(IS_VALID)).select(*spec.column_names, *ARRIVAL).distinct()
-            checks = [(fk, _keys_of(p, parent), rule) for fk, parent, rule in spec.parents]
-            orphans = (
-                integrity.flag_missing_parents(valid, checks)
-                .filter(F.col(integrity.MISSING_RULE).isNotNull())
-                .groupBy(*ARRIVAL)
-                .agg(F.count(F.lit(1)).alias("orphan_rows"))
-            )
-            out = out.join(orphans, ARRIVAL, "left")
-            rejected = rejected + F.coalesce(F.col("orphan_rows"), F.lit(0))
-        parts.append(
-            out.select(
-                F.lit(name).alias("dataset"),
-                *ARRIVAL,
-                "read_rows",
-                rejected.cast("bigint").alias("rejected_rows"),
-                F.coalesce(F.col("kept_keys"), F.lit(0)).cast("bigint").alias("kept_keys"),
-            )
+            rows = integrity.flag_missing_parents(rows, [(fk, p.parent_keys[parent], rule) for fk, parent, rule in spec.parents])
+            lost = F.col(integrity.MISSING_RULE).isNotNull()
+            kept = valid & ~lost
+            # Equal orphans of a file are quarantined once.
+            orphans = F.count_distinct(F.when(valid & lost, F.struct(*spec.column_names)))
+        counts = rows.groupBy(*ARRIVAL).agg(
+            F.count(F.lit(1)).alias("read_rows"),
+            (F.count_if(~valid) + orphans).cast("bigint").alias("rejected_rows"),
+            F.count_distinct(F.when(kept, F.col(spec.key))).alias("kept_keys"),
         )
+        parts.append(counts.select(F.lit(name).alias("dataset"), *ARRIVAL, "read_rows", "rejected_rows", "kept_keys"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
-def _keys_of(items: PreparedBatch, parent: str) -> DataFrame:
-    return items.parent_keys[parent]
-
-
 def arrivals(raws: dict[str, DataFrame]) -> DataFrame:
     """File arrivals of all datasets in processing order, with their row counts.
 
