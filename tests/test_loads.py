@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from lakeloom.operators import integrity
 from lakeloom.operators.datasets import DATASETS
 from lakeloom.plans import reports
 from lakeloom.sources.raw import read_all_raw
@@ -67,3 +68,13 @@ def test_orphans_attributed_to_first_missing_parent(spark):
     got = sorted(tuple(r) for r in reports.orphan_items(prepared["order_items"]).collect())
     assert got == [(101, 99, 1, "order"), (102, 99, 9, "product")]
     assert [r["id"] for r in prepared["order_items"].survivors.collect()] == [100]
+
+
+def test_rows_stay_in_place_while_their_parents_are_looked_up(spark):
+    rows = spark.createDataFrame([(1, 1, 1), (2, 9, 1), (3, 1, 9), (4, 9, 9), (5, None, 1)], "id long, product_id long, order_id long")
+    keys = spark.createDataFrame([(1,), (2,)], "key long")
+    found = integrity.flag_missing_parents(rows, [("product_id", keys, "missing_product"), ("order_id", keys, "missing_order")])
+    rules = {r["id"]: r[integrity.MISSING_RULE] for r in found.collect()}
+    assert rules == {1: None, 2: "missing_product", 3: "missing_order", 4: "missing_product", 5: "missing_product"}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
