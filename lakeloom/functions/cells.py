@@ -8,6 +8,8 @@ a cell that cannot be read becomes NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +42,15 @@ def trim_ws(c: Column) -> Column:
     return F.trim(c, F.lit(WHITE_SPACE))
 
 
+def _rarely(read: Callable[[Column], Column], t: Column) -> Column:
+    """``read(t)`` for the few cells that are not in their usual form.
+
+    As a function over an array its steps stay out of the code that Spark generates for a
+    row. With them that code outgrows what the JVM compiles, and every cell is read slowly.
+    """
+    return F.transform(F.array(t), read)[0]
+
+
 def _shifted_digits(t: Column) -> Column:
     """Whole part of a number in scientific notation, as signed digits."""
     parts = r"^([+-]?)(\d*)\.?(\d*)[eE]([+-]?\d+)\z"
@@ -51,6 +62,15 @@ def _shifted_digits(t: Column) -> Column:
     return F.concat(sign, F.lit("0"), F.when(shift >= 0, F.concat(whole, right)).otherwise(left))
 
 
+def _number_as_long(t: Column) -> Column:
+    """Whole part of any number that ``NUMBER_PATTERN`` accepts."""
+    int_part = F.regexp_extract(t, r"^([+-]?\d*)", 1)
+    int_part = F.when(int_part.isin("", "+", "-"), F.lit("0")).otherwise(int_part)
+    plain = int_part.try_cast("bigint")
+    scientific = _shifted_digits(t).try_cast("bigint")
+    return F.when(t.rlike(NUMBER_PATTERN), F.when(t.rlike("[eE]"), scientific).otherwise(plain))
+
+
 def parse_long(c: Column, trimmed: bool = False) -> Column:
     """Read a cell as a 64-bit integer, truncating any fraction toward zero.
 
@@ -63,14 +83,7 @@ def parse_long(c: Column, trimmed: bool = False) -> Column:
     # Casts skip control characters, so only a value that reads back alike counts.
     cast = t.try_cast("bigint")
     direct = F.when(cast.cast("string") == t, cast)
-    is_number = t.rlike(NUMBER_PATTERN)
-    has_exponent = t.rlike("[eE]")
-    int_part = F.regexp_extract(t, r"^([+-]?\d*)", 1)
-    int_part = F.when(int_part.isin("", "+", "-"), F.lit("0")).otherwise(int_part)
-    plain = int_part.try_cast("bigint")
-    scientific = _shifted_digits(t).try_cast("bigint")
-    slow = F.when(is_number, F.when(has_exponent, scientific).otherwise(plain))
-    return F.when(direct.isNotNull(), direct).otherwise(slow).cast("bigint")
+    return F.coalesce(direct, _rarely(_number_as_long, t))
 
 
 def parse_int(c: Column, trimmed: bool = False) -> Column:
@@ -154,7 +167,7 @@ def canonical_datetime(c: Column, trimmed: bool = False) -> Column:
     return (
         F.when(t.rlike(_CANONICAL), t)
         .when(t.rlike(_ISO_DATE), F.concat(t, F.lit(" 00:00:00")))
-        .otherwise(F.coalesce(_canonical_text_form(t), _canonical_serial(t)))
+        .otherwise(_rarely(lambda cell: F.coalesce(_canonical_text_form(cell), _canonical_serial(cell)), t))
     )
 
 
@@ -163,7 +176,15 @@ def instant_of(canonical: Column) -> Column:
 
     The explicit UTC offset makes the result independent of the session zone.
     """
-    return F.try_to_timestamp(F.concat(canonical, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    return F.concat(canonical, F.lit("Z")).try_cast("timestamp")
+
+
+def instant_text(instant: Column) -> Column:
+    """The canonical text of an instant, whatever the session zone: undoes ``instant_of``."""
+    seconds = F.unix_seconds(instant)
+    day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int")).cast("string")
+    clock = [F.lpad((F.pmod(F.floor(seconds / unit), F.lit(most))).cast("string"), 2, "0") for unit, most in ((3600, 24), (60, 60), (1, 60))]
+    return F.concat(day, F.lit(" "), F.concat_ws(":", *clock))
 
 
 def day_of(canonical: Column) -> Column:

@@ -1,8 +1,10 @@
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from lakeloom.functions import cells
+from lakeloom.operators.datasets import ORDER_ITEMS, type_cells
 
 
 def _one(spark, values, fn):
@@ -94,3 +96,16 @@ def test_cells_at_the_edge_of_a_number(spark):
     assert got["5e-9"] == got["0e99999"] == 0 and got[".5e1"] == 5
     assert got["1e19"] is None and got["7e"] is None
     assert _one(spark, ["12\n", "12", " 12"], cells.parse_strict_long) == {"12\n": None, "12": 12, " 12": None}
+
+
+def test_instants_are_written_as_they_were_read(spark):
+    texts = ["2025-03-01 14:43:53", "1969-12-31 23:59:59", "0001-01-01 00:00:00", "9999-12-31 23:59:59", "2024-02-29 00:00:00"]
+    got = _one(spark, texts, lambda c: cells.instant_text(cells.instant_of(c)))
+    assert got == {text: text for text in texts}
+
+
+def test_the_code_that_types_a_row_can_be_compiled(spark, capsys):
+    raw = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in ORDER_ITEMS.required))
+    type_cells(raw, ORDER_ITEMS).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
