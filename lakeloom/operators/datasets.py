@@ -23,6 +23,13 @@ FILE_MODIFIED_AT = "file_modified_at"
 ARRIVAL_COLUMNS = (SOURCE_FILE, FILE_MODIFIED_AT)
 
 
+# Columns that hold another column's value as text: that column, and how its text is made.
+TEXT_OF: dict[str, tuple[str, Callable[[Column], Column]]] = {
+    "order_timestamp": ("order_ts", cells.instant_text),
+    "date": ("order_date", lambda day: day.cast("string")),
+}
+
+
 @dataclass(frozen=True)
 class DatasetSpec:
     """One dataset: its typed columns, rules, key and partition column."""

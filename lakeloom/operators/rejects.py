@@ -1,4 +1,4 @@
-"""Quarantine sink: rejected rows as JSON lines, one folder per batch.
+"""Quarantine sink: rejected rows as compressed JSON lines, one folder per batch.
 
 Each run writes its rejects into ``rejected/<table>/batch_id=<id>/`` with
 overwrite, so a retried batch replaces its own rejects instead of adding a
@@ -19,7 +19,7 @@ def reject_ddl(columns: list[tuple[str, str]]) -> str:
 
 
 #: The default format drops microseconds, by which files are told apart.
-_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "compression": "gzip"}
 
 
 def write_rejects(rejects: DataFrame, folder: str, batch_id: str) -> bool:

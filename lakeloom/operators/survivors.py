@@ -8,6 +8,9 @@ maximum over ``struct(arrival, row)``: the aggregate is combined map-side
 before the shuffle, so a key that holds a large share of all rows still
 shuffles only one partial row per map task. Among several different rows of a
 key in the same file the greatest row wins, which fixes one whole row.
+
+The key itself, and texts that repeat an instant or a day, are not sent along: they are
+put back afterwards.
 """
 
 from __future__ import annotations
@@ -15,22 +18,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.datasets import ARRIVAL_COLUMNS, FILE_MODIFIED_AT, SOURCE_FILE
+from lakeloom.operators.datasets import ARRIVAL_COLUMNS, FILE_MODIFIED_AT, SOURCE_FILE, TEXT_OF
 
 
 def latest_per_key(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """One row per non-NULL key: the latest arrival's row, all columns whole."""
-    packed = F.struct(
-        F.col(FILE_MODIFIED_AT).alias("_fma"),
-        F.col(SOURCE_FILE).alias("_sf"),
-        *[F.col(c) for c in columns],
-    )
+    made = {c: TEXT_OF[c] for c in columns if c in TEXT_OF and TEXT_OF[c][0] in columns}
+    # A text gives its place to what it is made from, so that rows compare as before.
+    sent = dict.fromkeys(made[c][0] if c in made else c for c in columns if c != key)
+    packed = F.struct(F.col(FILE_MODIFIED_AT).alias("_fma"), F.col(SOURCE_FILE).alias("_sf"), *[F.col(c) for c in sent])
     best = (
         rows.filter(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.max(packed).alias("_row"))
     )
-    return best.select(*[F.col("_row")[c].alias(c) for c in columns])
+    row = F.col("_row")
+    values = {c: row[c] for c in sent} | {key: F.col(key)} | {c: text(row[source]) for c, (source, text) in made.items()}
+    return best.select(*[values[c].alias(c) for c in columns])
 
 
 def _with_applied(latest: DataFrame, key: str, applied: DataFrame) -> DataFrame:

@@ -191,9 +191,11 @@ def load_dataset(
         counts = prepared.tagged.agg(
             F.count(F.lit(1)).alias("read"), F.count_if(~F.col(IS_VALID)).alias("invalid")
         ).first()
-        reject_rows = prepared.rejects(run)
-        rejects.write_rejects(reject_rows, lake.rejects_path(spec.name), run.batch_id)
-        orphan_count = prepared.orphans.count() if spec.parents else 0
+        orphan_count = 0
+        if spec.parents:
+            prepared.orphans = prepared.orphans.checkpoint()  # counted, then written
+            orphan_count = prepared.orphans.count()
+        rejects.write_rejects(prepared.rejects(run), lake.rejects_path(spec.name), run.batch_id)
 
         if keep_arrivals:
             newest = survivors.latest_per_key(prepared.accepted, spec.key, [spec.key, *ARRIVAL_COLUMNS])
