@@ -42,13 +42,13 @@ def trim_ws(c: Column) -> Column:
     return F.trim(c, F.lit(WHITE_SPACE))
 
 
-def _rarely(read: Callable[[Column], Column], t: Column) -> Column:
-    """``read(t)`` for the few cells that are not in their usual form.
+def _rarely(read: Callable[[Column], Column], c: Column) -> Column:
+    """``read`` of the trimmed cell, for the few cells that are not in their usual form.
 
     As a function over an array its steps stay out of the code that Spark generates for a
     row. With them that code outgrows what the JVM compiles, and every cell is read slowly.
     """
-    return F.transform(F.array(t), read)[0]
+    return F.transform(F.array(trim_ws(c)), read)[0]
 
 
 def _shifted_digits(t: Column) -> Column:
@@ -71,31 +71,39 @@ def _number_as_long(t: Column) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), F.when(t.rlike("[eE]"), scientific).otherwise(plain))
 
 
-def parse_long(c: Column, trimmed: bool = False) -> Column:
+def parse_long(c: Column) -> Column:
     """Read a cell as a 64-bit integer, truncating any fraction toward zero.
 
     The value is exact for every integer in range: an exponent moves the point
     within the digits, and no value goes through a double. Out-of-range values
     are NULL.
     """
-    t = c if trimmed else trim_ws(c)
-    # Plain integers, by far the most common cells, need no pattern matching.
+    # Plain integers, by far the most common cells, need no trimming or pattern matching.
     # Casts skip control characters, so only a value that reads back alike counts.
-    cast = t.try_cast("bigint")
-    direct = F.when(cast.cast("string") == t, cast)
-    return F.coalesce(direct, _rarely(_number_as_long, t))
+    cast = c.try_cast("bigint")
+    direct = F.when(cast.cast("string") == c, cast)
+    return F.coalesce(direct, _rarely(_number_as_long, c))
 
 
-def parse_int(c: Column, trimmed: bool = False) -> Column:
+def parse_int(c: Column) -> Column:
     """Read a cell as a 32-bit integer, as ``parse_long`` but NULL outside 32 bits."""
-    v = parse_long(c, trimmed)
+    v = parse_long(c)
     return F.when(v.between(_INT_MIN, _INT_MAX), v.cast("int")).cast("int")
 
 
-def parse_double(c: Column, trimmed: bool = False) -> Column:
+def _is_digit(c: Column, place: int) -> Column:
+    return F.substring(c, place, 1).between("0", "9")
+
+
+def _number_as_double(t: Column) -> Column:
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+
+
+def parse_double(c: Column) -> Column:
     """Read a cell as a double; NULL when not a number, NaN or infinite."""
-    t = c if trimmed else trim_ws(c)
-    v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    # Between two digits, a cast reads nothing but numbers and hexadecimal forms.
+    plain = _is_digit(c, 1) & _is_digit(c, -1) & ~c.contains("x") & ~c.contains("X")
+    v = F.when(plain, c.try_cast("double")).otherwise(_rarely(_number_as_double, c))
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.when(finite, v).cast("double")
 
@@ -123,8 +131,6 @@ _YEAR_FIRST = (
 )
 _MONTH_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}( \d{1,2}:\d{1,2})?$"
 _SERIAL = r"^\d+(\.\d+)?$"
-_CANONICAL = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 # Day serials beyond 9999-12-31 cannot name a calendar day.
 _MAX_SERIAL_DAYS = 2958466
 
@@ -145,30 +151,11 @@ def _canonical_text_form(t: Column) -> Column:
     return F.when(t.rlike(_YEAR_FIRST) | t.rlike(_MONTH_FIRST), s)
 
 
-def _canonical_serial(t: Column) -> Column:
-    """A day serial as ``yyyy-MM-dd HH:mm:ss``, seconds rounded half up; else NULL."""
-    serial = F.when(t.rlike(_SERIAL), t.try_cast("decimal(38,18)"))
+def _serial_seconds(t: Column) -> Column:
+    """Seconds from 1970 to the time that a day serial names, rounded half up."""
+    serial = t.try_cast("decimal(38,18)")
     total = F.when(serial < _MAX_SERIAL_DAYS, F.round(serial * SECONDS_PER_DAY, 0).cast("bigint"))
-    days = F.floor(total / SECONDS_PER_DAY)
-    sod = total - days * SECONDS_PER_DAY
-    day = F.date_from_unix_date((days - SERIAL_EPOCH_OFFSET_DAYS).cast("int")).cast("string")
-    clock = F.format_string("%02d:%02d:%02d", (sod / 3600).cast("int"), ((sod % 3600) / 60).cast("int"), (sod % 60).cast("int"))
-    return F.concat(day, F.lit(" "), clock)
-
-
-def canonical_datetime(c: Column, trimmed: bool = False) -> Column:
-    """Canonical ``yyyy-MM-dd HH:mm:ss`` text of a date-time cell, not yet calendar-checked.
-
-    NULL when the cell has none of the accepted shapes (a time without a
-    date, words, empty text).
-    """
-    t = c if trimmed else trim_ws(c)
-    # Cells already in canonical form, or plain ISO dates, skip the rewrite.
-    return (
-        F.when(t.rlike(_CANONICAL), t)
-        .when(t.rlike(_ISO_DATE), F.concat(t, F.lit(" 00:00:00")))
-        .otherwise(_rarely(lambda cell: F.coalesce(_canonical_text_form(cell), _canonical_serial(cell)), t))
-    )
+    return total - SERIAL_EPOCH_OFFSET_DAYS * SECONDS_PER_DAY
 
 
 def instant_of(canonical: Column) -> Column:
@@ -192,56 +179,63 @@ def day_of(canonical: Column) -> Column:
     return F.substring(canonical, 1, 10).try_cast("date")
 
 
-def parse_timestamp(c: Column) -> Column:
-    """Read a cell as ``struct(ts, text)``: UTC instant and canonical text, or NULLs.
+def _has(c: Column, place: int, *signs: str) -> Column:
+    return F.substring(c, place, 1).isin(*signs)
+
+
+def _instant_of_any(t: Column) -> Column:
+    return F.when(t.rlike(_SERIAL), F.timestamp_seconds(_serial_seconds(t))).otherwise(instant_of(_canonical_text_form(t)))
+
+
+def parse_instant(c: Column) -> Column:
+    """Read a cell as a UTC instant.
 
     Accepted, after trimming: the text forms listed above and day serials.
     An impossible calendar date (2025-04-31) or time (24:00), a time without
     a date, or anything else gives NULL.
     """
-    canon = canonical_datetime(c)
-    ts = instant_of(canon)
-    return F.struct(ts.alias("ts"), F.when(ts.isNotNull(), canon).alias("text"))
+    # With these signs in place, what a cast reads has the usual form, and needs no pattern.
+    usual = (F.length(c) == 19) & _has(c, 5, "-") & _has(c, 11, " ", "T") & _has(c, 17, ":") & _is_digit(c, -1)
+    return F.coalesce(F.when(usual, instant_of(c)), _rarely(_instant_of_any, c))
+
+
+def _day_of_any(t: Column) -> Column:
+    text = _canonical_text_form(t)
+    day = F.date_from_unix_date(F.floor(_serial_seconds(t) / SECONDS_PER_DAY).cast("int"))
+    return F.when(t.rlike(_SERIAL), day).when(instant_of(text).isNotNull(), day_of(text))
+
+
+def parse_day(c: Column) -> Column:
+    """Read a cell with the forms of ``parse_instant`` as the day that it names."""
+    usual = (F.length(c) == 10) & _has(c, 5, "-") & _has(c, 8, "-") & _is_digit(c, -1)
+    return F.coalesce(F.when(usual, c.try_cast("date")), _rarely(_day_of_any, c))
+
+
+def parse_timestamp(c: Column) -> Column:
+    """Read a cell as ``struct(ts, text)``: UTC instant and canonical text, or NULLs."""
+    ts = parse_instant(c)
+    return F.struct(ts.alias("ts"), instant_text(ts).alias("text"))
 
 
 def parse_date(c: Column) -> Column:
-    """Read a cell with the timestamp forms as ``struct(date, text)``: its day, or NULLs."""
-    canon = canonical_datetime(c)
-    valid = instant_of(canon).isNotNull()
-    day = F.when(valid, day_of(canon))
+    """Read a cell as ``struct(date, text)``: its day and the text of it, or NULLs."""
+    day = parse_day(c)
     return F.struct(day.alias("date"), day.cast("string").alias("text"))
 
 
-# Kinds of cell parsing for ``parse_cells``.
-LONG, INT, DOUBLE, STRICT_LONG, TEXT, DATETIME = "long", "int", "double", "strict_long", "text", "datetime"
+# How ``parse_cells`` reads each kind of cell.
+LONG, INT, DOUBLE, STRICT_LONG, TEXT, INSTANT, DAY = "long", "int", "double", "strict_long", "text", "instant", "day"
+_READ: dict[str, Callable[[Column], Column]] = {
+    LONG: parse_long,
+    INT: parse_int,
+    DOUBLE: parse_double,
+    STRICT_LONG: parse_strict_long,
+    TEXT: empty_to_null,
+    INSTANT: parse_instant,
+    DAY: parse_day,
+}
 
 
 def parse_cells(df: DataFrame, plan: dict[str, tuple[str, str]]) -> DataFrame:
-    """Parse many cell columns at once: each input is trimmed once.
-
-    ``plan`` maps an output column to ``(kind, input column)``. A ``datetime``
-    output holds the canonical ``yyyy-MM-dd HH:mm:ss`` text, to be checked
-    with ``instant_of`` and ``day_of``.
-    """
-    trimmed_inputs = sorted({src for kind, src in plan.values() if kind not in (STRICT_LONG, TEXT)})
-
-    def tcol(src: str) -> Column:
-        return F.col(f"_t_{src}")
-
-    staged = df.withColumns({f"_t_{src}": trim_ws(F.col(src)) for src in trimmed_inputs})
-
-    def value(kind: str, src: str) -> Column:
-        if kind == LONG:
-            return parse_long(tcol(src), trimmed=True)
-        if kind == INT:
-            return parse_int(tcol(src), trimmed=True)
-        if kind == DOUBLE:
-            return parse_double(tcol(src), trimmed=True)
-        if kind == STRICT_LONG:
-            return parse_strict_long(F.col(src))
-        if kind == TEXT:
-            return empty_to_null(F.col(src))
-        return canonical_datetime(tcol(src), trimmed=True)
-
-    out = staged.withColumns({name: value(kind, src) for name, (kind, src) in plan.items()})
-    return out.drop(*[f"_t_{src}" for src in trimmed_inputs])
+    """Parse many cell columns at once: ``plan`` maps an output column to ``(kind, input column)``."""
+    return df.withColumns({name: _READ[kind](F.col(source)) for name, (kind, source) in plan.items()})

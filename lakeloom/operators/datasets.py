@@ -102,21 +102,17 @@ def _workbook(df: DataFrame, spec: "DatasetSpec", kinds: dict[str, str]) -> Data
     """
     source = df.withColumns({c: F.lit(None).cast("string") for c in kinds if c not in df.columns})
     plan = {f"_{c}": (kind, c) for c, kind in kinds.items()}
-    plan["_ts_text"] = (cells.DATETIME, "order_timestamp")
-    plan["_date_text"] = (cells.DATETIME, "date")
+    plan["_order_ts"] = (cells.INSTANT, "order_timestamp")
+    plan["_order_date"] = (cells.DAY, "date")
     typed = cells.parse_cells(source, plan)
-    typed = typed.withColumns(
-        {"_ts": cells.instant_of(F.col("_ts_text")), "_day": cells.day_of(F.col("_date_text"))}
-    )
-    order_date = F.when(cells.instant_of(F.col("_date_text")).isNotNull(), F.col("_day"))
-    derived = {
-        "order_timestamp": F.when(F.col("_ts").isNotNull(), F.col("_ts_text")),
-        "date": order_date.cast("string"),
-        "order_ts": F.col("_ts"),
-        "order_date": order_date,
-    }
-    cols = [derived[c].alias(c) if c in derived else F.col(f"_{c}").alias(c) for c in spec.column_names]
-    return typed.select(*cols, *_carry(df))
+    plain = [c for c in spec.column_names if c not in TEXT_OF]
+    typed = typed.select(*[F.col(f"_{c}").alias(c) for c in plain], *_carry(df))
+    return with_texts(typed).select(*spec.column_names, *_carry(df))
+
+
+def with_texts(df: DataFrame) -> DataFrame:
+    """Add the columns that hold another column's value as text."""
+    return df.withColumns({c: text(F.col(source)) for c, (source, text) in TEXT_OF.items() if source in df.columns})
 
 
 def type_orders(df: DataFrame) -> DataFrame:

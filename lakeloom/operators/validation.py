@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,14 @@ def failed_rules(rules: tuple[tuple[str, object], ...], extra: Column | None = N
     A rule that evaluates to NULL passes, so ``coalesce(rule, false)``. An
     optional caller predicate is checked last under the name ``business_rule``.
     """
-    flags = [F.when(F.coalesce(rule(), F.lit(False)), F.lit(name)) for name, rule in rules]
+    broken = {name: F.coalesce(rule(), F.lit(False)) for name, rule in rules}
     if extra is not None:
-        flags.append(F.when(F.coalesce(extra, F.lit(False)), F.lit("business_rule")))
-    if not flags:
-        return F.array().cast("array<string>")
-    return F.array_compact(F.array(*flags))
+        broken["business_rule"] = F.coalesce(extra, F.lit(False))
+    none = F.array().cast("array<string>")
+    if not broken:
+        return none
+    names = F.array_compact(F.array(*[F.when(flag, F.lit(name)) for name, flag in broken.items()]))
+    return F.when(reduce(Column.__or__, broken.values()), names).otherwise(none)
 
 
 def tag_rules(df: DataFrame, spec: DatasetSpec, extra: Column | None = None) -> DataFrame:
