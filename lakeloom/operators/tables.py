@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +36,7 @@ class TableDef:
     """A curated table: name, full schema DDL (partition column included), key, partition.
 
     The key is one column or several. ``groups`` are columns by which other tables group
-    the rows of this one.
+    the rows of this one. ``made`` are columns that always follow from others, with how.
     """
 
     name: str
@@ -44,6 +44,7 @@ class TableDef:
     key: str | tuple[str, ...]
     partition: str
     groups: tuple[str, ...] = ()
+    made: dict[str, Callable[[], Column]] = field(default_factory=dict)
 
     @property
     def keys(self) -> list[str]:
@@ -171,20 +172,20 @@ def read_table(spark: SparkSession, table: TableDef, path: str) -> DataFrame:
     return spark.read.schema(table.schema()).parquet(path).select(*table.columns)
 
 
-def write_partitioned(df: DataFrame, table: TableDef, path: str, mode: str = "errorifexists") -> None:
-    """Write rows partitioned by the table's column.
+def _spread(df: DataFrame, table: TableDef) -> DataFrame:
+    """Rows dealt out for writing.
 
     ``rebalance`` groups each partition value into few files, and adaptive
     execution splits a partition value that holds a large share of rows over
-    several tasks instead of one.
+    several tasks instead of one. Columns that follow from others are not sent along.
     """
-    (
-        df.select(*table.columns)
-        .hint("rebalance", table.partition)
-        .write.mode(mode)
-        .partitionBy(table.partition)
-        .parquet(path)
-    )
+    sent = df.select(*[c for c in table.columns if c not in table.made]).hint("rebalance", table.partition)
+    return sent.withColumns({c: make() for c, make in table.made.items()}).select(*table.columns)
+
+
+def write_partitioned(df: DataFrame, table: TableDef, path: str, mode: str = "errorifexists") -> None:
+    """Write rows partitioned by the table's column."""
+    _spread(df, table).write.mode(mode).partitionBy(table.partition).parquet(path)
 
 
 def create_table(
@@ -196,7 +197,7 @@ def create_table(
     partitions are written anew. Any other files at ``path`` are an error.
     """
     if path_exists(f"{staging}/creating"):
-        rows = df.select(*table.columns).hint("rebalance", table.partition).write.mode("overwrite")
+        rows = _spread(df, table).write.mode("overwrite")
         rows.option("partitionOverwriteMode", "dynamic").partitionBy(table.partition).parquet(path)
     else:
         if not path_exists(path):
@@ -251,9 +252,11 @@ def upsert(
     touched = [r[0] for r in touched_df.collect()]
     matched_keys = matched.count()
 
-    kept = target.filter(in_values(F.col(part), touched)).join(src_keys, on=keys, how="left_anti")
+    rows, beside = source, target.filter(in_values(F.col(part), touched))
+    if matched_keys < beside.count():  # else nothing of these partitions stays
+        rows = beside.join(matched.select(*keys), on=keys, how="left_anti").unionByName(source)
     touched_df.write.parquet(f"{folder}/touched")
-    write_partitioned(kept.unionByName(source), table, f"{folder}/rows")
+    write_partitioned(rows, table, f"{folder}/rows")
     emptied = _replace_partitions(spark, table, path, qualified, folder)
     return MergeReport(
         source_keys=source.count(),
@@ -264,6 +267,13 @@ def upsert(
     )
 
 
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether both hold the same rows, each as often."""
+    columns = one.columns
+    both = one.withColumn("_n", F.lit(1)).unionByName(other.select(*columns).withColumn("_n", F.lit(-1)))
+    return both.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0").isEmpty()
+
+
 def changed_groups(spark: SparkSession, table: TableDef, staging: str) -> DataFrame | None:
     """The ``groups`` that rows left or joined in the merges of ``staging``; None without merges."""
     attempt, parts = 0, []

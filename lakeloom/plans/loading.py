@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,10 @@ from lakeloom.operators import integrity, rejects, survivors, tables
 from lakeloom.operators.datasets import (
     ARRIVAL_COLUMNS,
     DATASETS,
+    TEXT_OF,
     DatasetSpec,
     type_cells,
+    with_texts,
 )
 from lakeloom.operators.validation import FAILED_RULES, IS_VALID, tag_rules
 from lakeloom.plans import arrival_state
@@ -40,6 +43,7 @@ def table_def(spec: DatasetSpec) -> tables.TableDef:
         key=spec.key,
         partition=spec.partition,
         groups=spec.groups,
+        made={c: partial(text, F.col(source)) for c, (source, text) in TEXT_OF.items() if c in spec.column_names},
     )
 
 
@@ -95,11 +99,13 @@ def prepare_batch(
     """
     typed = type_cells(raw, spec)
     tagged = tag_rules(typed, spec)
-    if materialize:
-        tagged = tagged.checkpoint(eager=True)
     held = None
-    if hold:
-        held = tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    if materialize or hold:
+        # Texts of instants and days are made again where they are used.
+        kept = tagged.drop(*TEXT_OF)
+        kept = kept.checkpoint(eager=True) if materialize else kept.persist(StorageLevel.MEMORY_AND_DISK)
+        held = kept if hold else None
+        tagged = with_texts(kept).select(*tagged.columns)
     cols = spec.column_names
     if spec.parents:
         keys = parent_keys or {}
