@@ -21,6 +21,7 @@ from lakeloom.operators.datasets import (
     ORDERS,
     PRODUCTS,
     SOURCE_FILE,
+    TEXT_OF,
 )
 from lakeloom.operators.validation import FAILED_RULES, IS_VALID
 from lakeloom.plans.loading import PreparedBatch, prepare_batch
@@ -165,7 +166,9 @@ def conflicting_duplicates(prepared: dict[str, PreparedBatch]) -> DataFrame:
     for name in LOAD_ORDER:
         p = prepared[name]
         spec = p.spec
-        valid = p.tagged.filter(F.col(IS_VALID)).select(*spec.column_names, SOURCE_FILE, FILE_MODIFIED_AT)
+        # Texts that follow from other columns cannot tell rows apart.
+        columns = [c for c in spec.column_names if c not in TEXT_OF]
+        valid = p.tagged.filter(F.col(IS_VALID)).select(*columns, SOURCE_FILE, FILE_MODIFIED_AT)
         variants = (
             valid.distinct()
             .groupBy(spec.key, SOURCE_FILE, FILE_MODIFIED_AT)
