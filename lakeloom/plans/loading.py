@@ -58,6 +58,11 @@ class PreparedBatch:
     survivors: DataFrame  # one row per key: the latest arrival's row
     parent_keys: dict[str, DataFrame] | None = None  # parent key sets checked against
     held: DataFrame | None = None  # what keeps the parts above from being computed again
+    spread: survivors.Spread | None = None  # how held rows are dealt out by key
+
+    def latest(self, columns: list[str]) -> DataFrame:
+        """These columns of each key's last accepted row."""
+        return survivors.latest_per_key(self.accepted, self.spec.key, columns, self.spread)
 
     def invalid(self) -> DataFrame:
         return self.tagged.filter(~F.col(IS_VALID))
@@ -126,7 +131,8 @@ def prepare_batch(
         accepted = tagged.filter(F.col(IS_VALID)).drop(FAILED_RULES, IS_VALID)
         orphans = accepted.limit(0).select(*cols, F.array().cast("array<string>").alias(FAILED_RULES), *ARRIVAL_COLUMNS)
 
-    best = survivors.latest_per_key(accepted, spec.key, cols)
+    spread = survivors.spread_of(held, spec.key) if hold else None
+    best = survivors.latest_per_key(accepted, spec.key, cols, spread)
     return PreparedBatch(
         spec=spec,
         tagged=tagged,
@@ -135,6 +141,7 @@ def prepare_batch(
         survivors=best,
         parent_keys=parent_keys,
         held=held,
+        spread=spread,
     )
 
 
@@ -204,10 +211,10 @@ def load_dataset(
         rejects.write_rejects(prepared.rejects(run), lake.rejects_path(spec.name), run.batch_id)
 
         if keep_arrivals:
-            newest = survivors.latest_per_key(prepared.accepted, spec.key, [spec.key, *ARRIVAL_COLUMNS])
+            newest = prepared.latest([spec.key, *ARRIVAL_COLUMNS])
             noted = arrival_state.note_arrivals(spark, lake, spec, newest, run.batch_id)
             if arrival_state.others_noted(lake, spec, run.batch_id):
-                latest = survivors.latest_per_key(prepared.accepted, spec.key, [*spec.column_names, *ARRIVAL_COLUMNS])
+                latest = prepared.latest([*spec.column_names, *ARRIVAL_COLUMNS])
                 known = arrival_state.known_arrivals(spark, lake, spec, of=noted)
                 prepared.survivors = survivors.not_superseded(latest, spec.key, known)
 
