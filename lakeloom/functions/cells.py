@@ -21,6 +21,11 @@ NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # An optional sign and digits only, as a strict CSV reader accepts them.
 INTEGER_PATTERN = r"^[+-]?\d+\z"
 
+# The usual forms of integers, instants and days, which a cast reads as they are.
+_PLAIN_INTEGER = r"^-?[0-9]{1,19}\z"
+_PLAIN_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_PLAIN_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+
 # Day serials count days from this date (the spreadsheet epoch); 25569 days
 # separate it from 1970-01-01.
 SERIAL_EPOCH_OFFSET_DAYS = 25569
@@ -78,10 +83,9 @@ def parse_long(c: Column) -> Column:
     within the digits, and no value goes through a double. Out-of-range values
     are NULL.
     """
-    # Plain integers, by far the most common cells, need no trimming or pattern matching.
-    # Casts skip control characters, so only a value that reads back alike counts.
-    cast = c.try_cast("bigint")
-    direct = F.when(cast.cast("string") == c, cast)
+    # Plain integers are by far the most common cells. A cast of other text fails at the
+    # price of an exception, many times that of the pattern.
+    direct = F.when(c.rlike(_PLAIN_INTEGER), c.try_cast("bigint"))
     return F.coalesce(direct, _rarely(_number_as_long, c))
 
 
@@ -161,9 +165,11 @@ def _serial_seconds(t: Column) -> Column:
 def instant_of(canonical: Column) -> Column:
     """The UTC instant of canonical text; NULL for impossible dates and times.
 
-    The explicit UTC offset makes the result independent of the session zone.
+    Seconds are counted between times without a zone, so the session zone plays no part and
+    no zone has to be looked up for each cell.
     """
-    return F.concat(canonical, F.lit("Z")).try_cast("timestamp")
+    since = canonical.try_cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_seconds(since.cast("interval second").cast("bigint"))
 
 
 def instant_text(instant: Column) -> Column:
@@ -179,10 +185,6 @@ def day_of(canonical: Column) -> Column:
     return F.substring(canonical, 1, 10).try_cast("date")
 
 
-def _has(c: Column, place: int, *signs: str) -> Column:
-    return F.substring(c, place, 1).isin(*signs)
-
-
 def _instant_of_any(t: Column) -> Column:
     return F.when(t.rlike(_SERIAL), F.timestamp_seconds(_serial_seconds(t))).otherwise(instant_of(_canonical_text_form(t)))
 
@@ -194,9 +196,7 @@ def parse_instant(c: Column) -> Column:
     An impossible calendar date (2025-04-31) or time (24:00), a time without
     a date, or anything else gives NULL.
     """
-    # With these signs in place, what a cast reads has the usual form, and needs no pattern.
-    usual = (F.length(c) == 19) & _has(c, 5, "-") & _has(c, 11, " ", "T") & _has(c, 17, ":") & _is_digit(c, -1)
-    return F.coalesce(F.when(usual, instant_of(c)), _rarely(_instant_of_any, c))
+    return F.coalesce(F.when(c.rlike(_PLAIN_INSTANT), instant_of(c)), _rarely(_instant_of_any, c))
 
 
 def _day_of_any(t: Column) -> Column:
@@ -207,8 +207,7 @@ def _day_of_any(t: Column) -> Column:
 
 def parse_day(c: Column) -> Column:
     """Read a cell with the forms of ``parse_instant`` as the day that it names."""
-    usual = (F.length(c) == 10) & _has(c, 5, "-") & _has(c, 8, "-") & _is_digit(c, -1)
-    return F.coalesce(F.when(usual, c.try_cast("date")), _rarely(_day_of_any, c))
+    return F.coalesce(F.when(c.rlike(_PLAIN_DAY), c.try_cast("date")), _rarely(_day_of_any, c))
 
 
 def parse_timestamp(c: Column) -> Column:
